@@ -22,9 +22,8 @@ def plain_number(text: Column) -> Column:
 
 def amount_number(text: Column) -> Column:
     """Amount text: thousands commas removed, a 万 suffix multiplies by 10,000."""
-    no_commas = F.regexp_replace(text, ",", "")
-    value = plain_number(F.regexp_replace(no_commas, TEN_THOUSAND, ""))
-    return F.when(F.instr(no_commas, TEN_THOUSAND) > 0, value * F.lit(10000.0)).otherwise(value)
+    value = plain_number(F.translate(text, "," + TEN_THOUSAND, ""))
+    return F.when(F.instr(text, TEN_THOUSAND) > 0, value * F.lit(10000.0)).otherwise(value)
 
 
 def whole_quantity(text: Column) -> Column:
@@ -32,9 +31,14 @@ def whole_quantity(text: Column) -> Column:
     return F.coalesce(amount_number(text), F.lit(0.0)).try_cast("long")
 
 
+# Shapes of the two layouts, tested before parsing so that non-matching text is never parsed.
+TIME_SHAPES = (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}$")
+
+
 def order_time(text: Column) -> Column:
     """Order time text in either known layout, read as UTC wall-clock; otherwise null."""
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in TIME_FORMATS])
+    out = F.when(text.rlike(TIME_SHAPES[0]), F.try_to_timestamp(text, F.lit(TIME_FORMATS[0])))
+    return out.when(text.rlike(TIME_SHAPES[1]), F.try_to_timestamp(text, F.lit(TIME_FORMATS[1])))
 
 
 def zero_if_missing(c: Column) -> Column:

@@ -49,16 +49,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def first_ids(df: DataFrame, keys: list[str], order_col: str = "load_seq") -> DataFrame:
+    """``order_col`` of the first row per key (nulls equal): a narrow hash aggregate.
+
+    The aggregate combines map-side, so a key holding a large share of the rows (for
+    example every row with a null key) shrinks to one value per task before the shuffle."""
+    return df.select(*keys, order_col).groupBy(*keys).agg(F.min(order_col).alias(order_col)).select(order_col)
+
+
 def keep_first(df: DataFrame, keys: list[str], order_col: str = "load_seq") -> DataFrame:
     """One row per key (nulls equal), the row with the smallest ``order_col``.
 
-    A grouped ``min_by`` combines map-side, so even a key holding a large share of
-    the rows (for example all rows with a null key) shrinks to one row per task
-    before the shuffle.
-    """
-    cols = df.columns
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*cols), F.col(order_col)).alias("_row"))
-    return picked.select("_row.*")
+    Only the key columns travel through the aggregate; the rows are then picked by a semi
+    join on the (unique) ``order_col``, so column pruning still reaches the scan."""
+    return df.join(first_ids(df, keys, order_col), order_col, "left_semi")
 
 
 def fill_zero(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -48,8 +48,17 @@ def conform_order_lines(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when the scan yields fewer splits than cores.
+
+    A large table arrives as many files and row groups and is left as read; a table
+    stored as one row group would otherwise be parsed and cleaned by a single task."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conform_order_lines(read_table(spark, data_dir, "order_lines"))
+    return conform_order_lines(spread(read_table(spark, data_dir, "order_lines")))
 
 
 def read_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
