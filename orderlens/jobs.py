@@ -492,3 +492,43 @@ def scheduled_category_run(spark, data_dir):
 def incremental_clean_ingest(spark, data_dir):
     from orderlens.streaming.ingest import ingest_clean_lines
     return ingest_clean_lines(spark, data_dir)
+
+
+# ---------------------------------------------------------------- hidden patterns
+
+def _hidden_inputs(spark, data_dir):
+    from orderlens.operators import hidden
+    feats = materialize(_all_features(spark, data_dir), "features")
+    z, cols = hidden.standardized(feats)
+    return materialize(z, "hidden_z"), cols
+
+
+def _isolation(z, cols):
+    from orderlens.operators import hidden
+    raw = materialize(hidden.isolation_scores(z, cols, S), "isolation_raw")
+    return hidden.flag_and_scale(raw, "if_raw", "if_score", S)
+
+
+def _outlier_factor(z, cols):
+    from orderlens.operators import hidden
+    raw = materialize(hidden.lof_scores(z, cols, S), "lof_raw")
+    return hidden.flag_and_scale(raw, "lof_raw", "lof_score", S)
+
+
+def isolation_forest_scores(spark, data_dir):
+    """Per line: isolation-forest raw score, whether it is in the top 2 %, and the 40-100 scaled score."""
+    z, cols = _hidden_inputs(spark, data_dir)
+    return _isolation(z, cols)
+
+
+def local_outlier_scores(spark, data_dir):
+    """Per line: local outlier factor (20 neighbours, standardised features), top-2 % flag, scaled score."""
+    z, cols = _hidden_inputs(spark, data_dir)
+    return _outlier_factor(z, cols)
+
+
+def hidden_pattern_score(spark, data_dir):
+    """Per line: mean of the isolation and outlier scores, its top-5 features and price/quantity overlap."""
+    from orderlens.operators import hidden
+    z, cols = _hidden_inputs(spark, data_dir)
+    return hidden.hidden_pattern_scores(z, cols, _isolation(z, cols), _outlier_factor(z, cols), S)
