@@ -20,18 +20,54 @@ from orderlens.config import DEFAULT, Settings
 from orderlens.operators.common import whole
 
 BLOCK_SCHEMA = "key string, k int, dens double"
+THRESHOLD_SCHEMA = "key string, kde_threshold double"
+
+
+def _grid_density(v: np.ndarray, w: np.ndarray, g_max: float, h: float, points: int) -> np.ndarray:
+    """Unnormalised Gaussian density of weighted values on ``points`` grid points of [0, g_max]."""
+    grid = np.linspace(0.0, g_max, points)
+    dens = np.zeros(points)
+    for start in range(0, len(v), 512):
+        z = (grid[:, None] - v[None, start:start + 512]) / h
+        dens += (np.exp(-0.5 * z * z) * w[None, start:start + 512]).sum(axis=1)
+    return dens
+
+
+def _first_reaching(dens: np.ndarray, g_max: float, quantile: float) -> float:
+    """Grid value where the normalised running sum first reaches ``quantile``; 0 if all densities are 0."""
+    cum = np.cumsum(dens)
+    total = cum[-1] if len(cum) else 0.0
+    if not total > 0:
+        return 0.0
+    k = int(np.argmax(cum / total >= quantile))
+    points = len(dens)
+    return g_max if k == points - 1 else k * (g_max / (points - 1))
+
+
+def _keys_thresholds(points: int, quantile: float):
+    """Thresholds of every key in one batch of small keys (rows of several keys, whole keys only)."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        keys, values = [], []
+        for key, part in pdf.groupby("key", sort=False):
+            g_max = float(part["grid_max"].iloc[0])
+            dens = _grid_density(part["v"].to_numpy(dtype=float), part["cnt"].to_numpy(dtype=float), g_max,
+                                 float(part["bandwidth"].iloc[0]), points)
+            keys.append(key)
+            values.append(_first_reaching(dens, g_max, quantile))
+        return pd.DataFrame({"key": pd.Series(keys, dtype=object), "kde_threshold": pd.Series(values, dtype="float64")})
+    return run
+
+
+# Distinct (key, value) rows handed to one grouped-map call when many small keys share it.
+BATCH_ROWS = 50_000
 
 
 def _block_density(points: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        g_max = float(pdf["grid_max"].iloc[0])
-        h = float(pdf["bandwidth"].iloc[0])
-        grid = np.linspace(0.0, g_max, points)
-        v = pdf["v"].to_numpy(dtype=float)
-        w = pdf["cnt"].to_numpy(dtype=float)
-        z = (grid[:, None] - v[None, :]) / h
-        dens = (np.exp(-0.5 * z * z) * w[None, :]).sum(axis=1)
-        return pd.DataFrame({"key": pdf["key"].iloc[0], "k": np.arange(points, dtype=np.int32), "dens": dens})
+        dens = _grid_density(pdf["v"].to_numpy(dtype=float), pdf["cnt"].to_numpy(dtype=float),
+                             float(pdf["grid_max"].iloc[0]), float(pdf["bandwidth"].iloc[0]), points)
+        return pd.DataFrame({"key": pd.Series([pdf["key"].iloc[0]] * points, dtype=object),
+                             "k": np.arange(points, dtype=np.int32), "dens": dens})
     return run
 
 
@@ -40,26 +76,40 @@ def density_quantile(values: DataFrame, grid_floor: float, s: Settings = DEFAULT
 
     Gaussian kernel with bandwidth n^(-1/5) in the values' own units; grid of
     ``kde_grid_points`` points on [0, max(1.5 * max, grid_floor)]; 0 when every
-    density underflows."""
+    density underflows.
+
+    A key with at most ``kde_block_values`` distinct values is solved in one grouped-map
+    call that returns its threshold. A key with more distinct values (a hot product) is cut
+    into hash blocks of about that size; each block returns its grid densities, which are
+    summed per grid point by an aggregation and searched with a running-sum window, so no
+    task holds more than one block."""
     points = s.kde_grid_points
     comp = values.groupBy("key", "v").agg(F.count(F.lit(1)).cast("double").alias("cnt"))
-    stats = comp.groupBy("key").agg(F.sum("cnt").alias("n"), F.max("v").alias("vmax"))
+    stats = comp.groupBy("key").agg(F.sum("cnt").alias("n"), F.max("v").alias("vmax"),
+                                    F.count(F.lit(1)).alias("distinct_values"))
     stats = stats.select("key", F.pow(F.col("n"), -0.2).alias("bandwidth"),
-                         F.greatest(F.col("vmax") * 1.5, F.lit(float(grid_floor))).alias("grid_max"))
-    rank = F.row_number().over(Window.partitionBy("key").orderBy("v"))
-    blocks = comp.withColumn("block", F.floor((rank - 1) / s.kde_block_values))
-    blocks = blocks.join(stats, "key")
-    partial = blocks.groupBy("key", "block").applyInPandas(_block_density(points), BLOCK_SCHEMA)
+                         F.greatest(F.col("vmax") * 1.5, F.lit(float(grid_floor))).alias("grid_max"),
+                         F.ceil(F.col("distinct_values") / s.kde_block_values).alias("blocks"))
+    comp = comp.join(stats, "key")
+    small = comp.filter(F.col("blocks") <= 1)
+    # Small keys are packed into batches of about BATCH_ROWS distinct values (whole keys per
+    # batch), so the number of Python calls follows the data volume, not the number of keys.
+    batches = max(1, -(-small.count() // BATCH_ROWS))
+    small = small.withColumn("batch", F.pmod(F.xxhash64("key"), F.lit(batches))).groupBy("batch").applyInPandas(
+        _keys_thresholds(points, s.kde_quantile), THRESHOLD_SCHEMA)
+    big = comp.filter(F.col("blocks") > 1).withColumn("block", F.pmod(F.xxhash64("v"), F.col("blocks")))
+    partial = big.groupBy("key", "block").applyInPandas(_block_density(points), BLOCK_SCHEMA)
     dens = partial.groupBy("key", "k").agg(F.sum("dens").alias("dens"))
     running = F.sum("dens").over(Window.partitionBy("key").orderBy("k").rowsBetween(Window.unboundedPreceding, 0))
     dens = dens.withColumn("cum", running)
     dens = dens.withColumn("total", F.max("cum").over(whole("key")))
     first = dens.filter((F.col("total") > 0) & (F.col("cum") / F.col("total") >= s.kde_quantile)).groupBy(
         "key").agg(F.min("k").alias("k"))
-    out = stats.join(first, "key", "left")
+    out = stats.filter(F.col("blocks") > 1).join(first, "key", "left")
     grid_value = F.when(F.col("k") == points - 1, F.col("grid_max")).otherwise(
         F.col("k") * (F.col("grid_max") / (points - 1)))
-    return out.select("key", F.coalesce(grid_value, F.lit(0.0)).alias("kde_threshold"))
+    large = out.select("key", F.coalesce(grid_value, F.lit(0.0)).alias("kde_threshold"))
+    return small.unionByName(large)
 
 
 def qty_density_flags(features: DataFrame, s: Settings = DEFAULT) -> DataFrame:

@@ -144,12 +144,14 @@ CP_SCHEMA = "entity string, period string, score double"
 def _changepoint_group(pen: float, score: float, min_points: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("period")
-        if len(pdf) < min_points:
-            return pd.DataFrame({"entity": [], "period": [], "score": []})
-        cps = pelt_rbf(pdf["value"].to_numpy(dtype=float), pen)
-        periods = [pdf["period"].iloc[i] for i in cps if i < len(pdf)]
-        return pd.DataFrame({"entity": [pdf["entity"].iloc[0]] * len(periods), "period": periods,
-                             "score": [score] * len(periods)})
+        periods: list[str] = []
+        if len(pdf) >= min_points:
+            cps = pelt_rbf(pdf["value"].to_numpy(dtype=float), pen)
+            periods = [str(pdf["period"].iloc[i]) for i in cps if i < len(pdf)]
+        entity = str(pdf["entity"].iloc[0]) if len(pdf) else ""
+        return pd.DataFrame({"entity": pd.Series([entity] * len(periods), dtype=object),
+                             "period": pd.Series(periods, dtype=object),
+                             "score": pd.Series([score] * len(periods), dtype="float64")})
     return run
 
 

@@ -21,10 +21,15 @@ from orderlens.operators.rules import (CONCEN_RULES, PRICE_RULES, QTY_RULES, SPL
 from orderlens.session import materialize
 
 
-def build_features(lines: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+def build_features(lines: DataFrame, s: Settings = DEFAULT, stage: bool = True) -> DataFrame:
     """Full feature table plus the group-context columns the rules read, in shuffle order:
     category, product (with month-group and fall-back windows), order, buyer (with the
-    split windows), then period jumps."""
+    split windows), then period jumps.
+
+    With ``stage`` the product-family result is written to the shared folder before the
+    order and buyer families run: the two halves are planned separately (dozens of window
+    expressions in one plan make analysis slower than execution on small inputs), and a
+    lost executor re-reads stored files instead of recomputing the product windows."""
     df = feat.with_line_keys(lines, s)
     df = feat.with_category_stats(df)
     df = feat.with_sku_history(df, s)
@@ -33,6 +38,8 @@ def build_features(lines: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     df = with_fallback_keep(df, s)
     df = feat.with_filled_history(df, s)
     df = feat.zero_filled(df)
+    if stage:
+        df = materialize(df, "product_features")
     df = feat.with_order_stats(df)
     df = feat.with_buyer_stats(df)
     df = with_split_window_columns(df, s)
@@ -60,7 +67,7 @@ def score_dimensions(features: DataFrame, s: Settings = DEFAULT, trend: bool = T
     price_kde = price_density_flags(df, "price_rule_score", s).filter(F.col("score") >= 100)
     qty_kde = qty_density_flags(df, s).filter(F.col("score") >= 100)
     df = _flag_join(df, price_kde, "price_kde_hit")
-    df = _flag_join(df, qty_kde, "qty_kde_hit")
+    df = materialize(_flag_join(df, qty_kde, "qty_kde_hit"), "density_flags")
     df = df.withColumn("price_score", F.when(F.col("price_kde_hit"), F.greatest("price_score", F.lit(100.0)))
                        .otherwise(F.col("price_score")))
     df = df.withColumn("price_reasons", _append("price_reasons", F.col("price_kde_hit"), "KDE"))
@@ -72,6 +79,7 @@ def score_dimensions(features: DataFrame, s: Settings = DEFAULT, trend: bool = T
     df = merge_rules(df, CONCEN_RULES, s).withColumnRenamed("concen_rule_score", "concen_score")
     df = df.withColumn("is_violated", F.greatest("_violated_first", "rule_violated")).drop(
         "_violated_first", "rule_violated")
+    df = materialize(df, "rule_scores")
     cluster = qty_cluster_outliers(df, s)
     df = _flag_join(df, cluster, "qty_cluster_hit")
     if trend:
