@@ -18,6 +18,7 @@ from orderlens.functions.calendar import time_part_columns
 from orderlens.functions.text import normalized_address, price_roundness, project_group, valid_or_order
 from orderlens.operators.clean import amount_deviation
 from orderlens.operators.common import ordered, prior, whole
+from orderlens.operators.median import prior_median
 
 
 
@@ -82,6 +83,12 @@ def with_category_stats(df: DataFrame) -> DataFrame:
 def with_sku_history(df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Product history (prior lines) and whole-history product statistics."""
     df = df.repartition("sku_name")
+    # Median of the earlier prices: block-wise exact median over a narrow projection, joined back.
+    positions = df.select("load_seq", "sku_name", "tax_price",
+                          F.row_number().over(ordered("sku_name")).alias("_pos"),
+                          F.count(F.lit(1)).over(whole("sku_name")).alias("_size"))
+    medians = prior_median(positions, "sku_name", "tax_price", "_pos", "_size").withColumnRenamed(
+        "prior_median", "_p_med")
     p = prior("sku_name")
     last_n = ordered("sku_name").rowsBetween(-s.recent_window, -1)
     has = _sku().isNotNull()
@@ -95,7 +102,6 @@ def with_sku_history(df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
         F.when(has, sup_count).otherwise(0).cast("long").alias("sku_supplier_count"),
         F.when(has, n_all).otherwise(0).cast("long").alias("sku_sample_count"),
         F.when(has, F.avg(_price()).over(p)).alias("_p_avg"),
-        F.when(has, median(_price()).over(p)).alias("_p_med"),
         F.when(has, F.stddev_samp(_price()).over(p)).alias("_p_std"),
         F.when(has, F.max(_price()).over(p)).alias("_p_max"),
         F.when(has, F.min(_price()).over(p)).alias("_p_min"),
@@ -117,6 +123,7 @@ def with_sku_history(df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
         .alias("consigner_day_amount"),
     ]
     df = df.select("*", *cols)
+    df = df.join(medians, "load_seq", "left")
     # Runs of equal consecutive prices (gaps and islands).
     prev_price = F.lag(_price()).over(ordered("sku_name"))
     df = df.withColumn("_new_run", F.when(prev_price.isNull() | (prev_price != _price()), 1).otherwise(0))
