@@ -126,29 +126,44 @@ def qty_density_flags(features: DataFrame, s: Settings = DEFAULT) -> DataFrame:
                       F.when(F.col("pur_qty") >= threshold, 100.0).otherwise(0.0).alias("score"))
 
 
+def local_day_medians(lines: DataFrame, key: str, value: str, day: str, days: int) -> DataFrame:
+    """``key, day, n_near, near_median``: per key and day with lines, the count and exact median of
+    ``value`` over the key's lines dated within ``days`` days of that day (bounds included).
+
+    Every line of a day shares the same frame, so the frame is evaluated once per (key, day):
+    lines compress to (key, day, value, count), each compressed row is copied to the 2*days+1
+    days whose frame holds it, and a weighted percentile aggregation (partially aggregated
+    before the shuffle) gives the median per target day. No window holds a whole hot key."""
+    comp = lines.groupBy(key, day, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    present = lines.select(key, day).distinct()
+    spread = comp.select(key, value, "_cnt", F.explode(F.sequence(F.col(day) - days, F.col(day) + days)).alias(day))
+    spread = spread.join(present, [key, day], "left_semi")
+    return spread.groupBy(key, day).agg(F.sum("_cnt").alias("n_near"),
+                                        F.percentile(value, F.lit(0.5), F.col("_cnt")).alias("near_median"))
+
+
 def price_density_flags(features: DataFrame, price_rule_score: str = "price_rule_score",
                         s: Settings = DEFAULT) -> DataFrame:
     """Per line of the subset (products with >= 10 lines, no price rule scoring 80): the
     threshold max(kde95, 1.15 x local ±30-day median) and whether the price exceeds it.
 
-    Only products with at least 5 subset lines and a price CV of at least 0.03 are scored."""
+    Only products with at least 5 subset lines and a price CV of at least 0.03 are scored.
+    Product statistics are aggregations joined back; the ±30-day medians come from
+    ``local_day_medians``."""
     sub = features.filter((F.col("sku_sample_count") >= s.small_sample) & F.col("sku_name").isNotNull()
                           & (F.col(price_rule_score) < s.price_rule_cutoff))
     sub = sub.select("load_seq", "sku_name", "tax_price", "day_number")
-    w = whole("sku_name")
-    mean = F.avg("tax_price").over(w)
-    sub = sub.select("*", F.count(F.lit(1)).over(w).alias("_n"),
-                     (F.stddev_pop("tax_price").over(w) / mean).alias("_cv"),
-                     F.percentile("tax_price", F.lit(0.5)).over(w).alias("_all_median"))
-    near = Window.partitionBy("sku_name").orderBy("day_number").rangeBetween(
-        -s.price_kde_local_days, s.price_kde_local_days)
-    sub = sub.select("*", F.count(F.lit(1)).over(near).alias("_n_near"),
-                     F.percentile("tax_price", F.lit(0.5)).over(near).alias("_near_median"))
-    scored = sub.filter((F.col("_n") >= s.price_kde_min_lines) & (F.col("_cv") >= s.price_kde_min_cv))
+    stats = sub.groupBy("sku_name").agg(
+        F.count(F.lit(1)).alias("_n"), (F.stddev_pop("tax_price") / F.avg("tax_price")).alias("_cv"),
+        F.percentile("tax_price", F.lit(0.5)).alias("_all_median"))
+    stats = stats.filter((F.col("_n") >= s.price_kde_min_lines) & (F.col("_cv") >= s.price_kde_min_cv))
+    scored = sub.join(stats, "sku_name", "left_semi")
+    near = local_day_medians(scored, "sku_name", "tax_price", "day_number", s.price_kde_local_days)
     kde = density_quantile(scored.select(F.col("sku_name").alias("key"), F.col("tax_price").alias("v")),
                            s.price_kde_grid_floor, s)
-    local = F.when(F.col("_n_near") >= 3, F.col("_near_median")).otherwise(F.col("_all_median"))
-    out = scored.join(kde.withColumnRenamed("key", "sku_name"), "sku_name")
+    out = scored.join(stats, "sku_name").join(near, ["sku_name", "day_number"]).join(
+        kde.withColumnRenamed("key", "sku_name"), "sku_name")
+    local = F.when(F.col("n_near") >= 3, F.col("near_median")).otherwise(F.col("_all_median"))
     threshold = F.greatest(F.col("kde_threshold"), s.price_kde_local_ratio * local)
     return out.select("load_seq", threshold.alias("threshold"),
                       F.when(F.col("tax_price") > threshold, 100.0).otherwise(0.0).alias("score"))

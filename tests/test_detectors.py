@@ -136,3 +136,19 @@ def test_rule_s6_frequency(spark, tiny, cleaned):
                      for y in range(len(t))):
                 want[seq] = (70.0, "高频14d")
     assert got == want
+
+
+def test_local_day_medians(spark):
+    from orderlens.operators.density import local_day_medians
+
+    rng = np.random.default_rng(5)
+    rows = [(f"k{k}", int(d), float(v)) for k in range(3) for d, v in
+            zip(rng.integers(0, 200, 150), rng.integers(1, 50, 150))]
+    df = spark.createDataFrame(rows, "k string, day int, v double")
+    got = {(r["k"], r["day"]): (r["n_near"], r["near_median"]) for r in local_day_medians(df, "k", "v", "day", 30).collect()}
+    present = {(k, d) for k, d, _ in rows}
+    assert set(got) == present
+    for k, d in present:
+        near = [v for kk, dd, v in rows if kk == k and abs(dd - d) <= 30]
+        assert got[(k, d)][0] == len(near)
+        assert abs(got[(k, d)][1] - float(np.median(near))) < 1e-9
