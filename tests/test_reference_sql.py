@@ -18,13 +18,16 @@ KEYS = {
     "supplier_weekly_series": ["sup_short_name", "week"],
     "order_features": ["load_seq"],
     "sku_price_history": ["load_seq"],
+    "load_whitelist": ["entity_id"],
+    "apply_whitelist": ["load_seq"],
 }
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    con.execute(f"CREATE VIEW order_lines AS SELECT * FROM read_parquet('{os.path.join(data_dir, 'order_lines.parquet')}')")
+    for table in ("order_lines", "whitelist"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(data_dir, table + '.parquet')}')")
     return con.execute(sql).df()
 
 
