@@ -103,8 +103,8 @@ class Settings:
     # graph
     graph_days: int = 30
     pagerank_damping: float = 0.85
-    pagerank_iterations: int = 300
-    pagerank_tolerance: float = 1e-13
+    pagerank_iterations: int = 100
+    pagerank_tolerance: float = 1e-6
     community_rounds: int = 10
     boost_rank_weight: float = 0.7
     boost_community_weight: float = 0.3

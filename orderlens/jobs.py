@@ -25,7 +25,7 @@ from orderlens.operators.detectors import qty_cluster_outliers as cluster_outlie
 from orderlens.operators.detectors import trend_band, with_fallback_keep
 from orderlens.operators.fusion import category_summary as summarize_categories
 from orderlens.operators.fusion import fuse
-from orderlens.operators.graph import GRAPH_DIMS, communities, graph_nodes, node_boost, node_scores, pagerank
+from orderlens.operators.graph import GRAPH_DIMS, communities, graph_nodes, keyed, node_scores, pagerank
 from orderlens.operators.graph import graph_edges as build_edges
 from orderlens.operators.series import buyer_monthly_series as buyer_series
 from orderlens.operators.series import sku_monthly_price_series as sku_series
@@ -392,42 +392,44 @@ def _graph_inputs(spark, data_dir):
 
 
 def graph_edges(spark, data_dir):
+    """Edges of the recent trade graph of every scoring dimension."""
     lines, ids = _graph_inputs(spark, data_dir)
     out = None
     for dim in GRAPH_DIMS:
-        e = build_edges(lines, ids, dim, S)
+        e = build_edges(keyed(lines, dim), ids, dim, S).drop("g")
         out = e if out is None else out.unionByName(e)
     return out
 
 
+def _all_graphs(lines, ids):
+    nodes = edges = None
+    for dim in GRAPH_DIMS:
+        k = keyed(lines, dim)
+        n, e = graph_nodes(k, ids, S), build_edges(k, ids, dim, S)
+        nodes = n if nodes is None else nodes.unionByName(n)
+        edges = e if edges is None else edges.unionByName(e)
+    return nodes, edges.checkpoint()
+
+
 def graph_pagerank(spark, data_dir):
+    """Weighted PageRank of every node of the three dimensions' graphs (ranked together)."""
     lines, ids = _graph_inputs(spark, data_dir)
-    lines = materialize(lines, "graph_lines")
-    nodes = graph_nodes(lines, ids, S)
-    out = None
-    for dim in GRAPH_DIMS:
-        pr = pagerank(nodes, build_edges(lines, ids, dim, S), S).select(F.lit(dim).alias("dim"), "node", "pr")
-        out = pr if out is None else out.unionByName(pr)
-    return out
+    nodes, edges = _all_graphs(materialize(lines, "graph_lines"), ids)
+    return pagerank(nodes, edges, S).select(F.col("g").alias("dim"), "node", "pr")
 
 
 def graph_communities(spark, data_dir):
+    """Modularity communities of every node of the three dimensions' graphs."""
     lines, ids = _graph_inputs(spark, data_dir)
-    lines = materialize(lines, "graph_lines")
-    nodes = graph_nodes(lines, ids, S)
-    out = None
-    for dim in GRAPH_DIMS:
-        c = communities(nodes, build_edges(lines, ids, dim, S), S).select(F.lit(dim).alias("dim"), "node",
-                                                                          "community")
-        out = c if out is None else out.unionByName(c)
-    return out
+    nodes, edges = _all_graphs(materialize(lines, "graph_lines"), ids)
+    return communities(nodes, edges, S).select(F.col("g").alias("dim"), "node", "community")
 
 
 def graph_node_scores(spark, data_dir):
     scored = materialize(_scored(spark, data_dir), "scored")
     out = None
     for dim in GRAPH_DIMS:
-        n = node_scores(scored, f"{dim}_score").select(F.lit(dim).alias("dim"), "node", "score")
+        n = node_scores(keyed(scored, dim), f"{dim}_score").select(F.col("g").alias("dim"), "node", "score")
         out = n if out is None else out.unionByName(n)
     return out
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from orderlens.config import DEFAULT, Settings
 from orderlens.operators.audit import audit_top_lines, score_drift
 from orderlens.operators.category import match_categories
+from orderlens.operators.common import broadcast_if_small
 from orderlens.operators.clean import clean_lines
 from orderlens.operators.fusion import category_summary, fuse
-from orderlens.operators.graph import (GRAPH_DIMS, communities, graph_edges, graph_nodes, map_boost, node_boost,
-                                       node_scores, pagerank)
+from orderlens.operators.graph import GRAPH_DIMS, graph_boosts
 from orderlens.operators.rules import (with_period_jump_columns, with_split_window_columns,
                                        with_supplier_gap_columns)
 from orderlens.operators.detectors import with_fallback_keep
@@ -36,19 +36,13 @@ def labelled_columns(df: DataFrame, graph: bool) -> list[str]:
     return [c for c in OUTPUT_COLUMNS + tuple(boosts) + LABEL_COLUMNS if c in df.columns]
 
 
-def with_graph_boosts(scored: DataFrame, entries: DataFrame | None, s: Settings = DEFAULT) -> DataFrame:
-    """Graph boost per fused dimension (price, qty, concen) from the recent trade graph."""
+def with_graph_boosts(scored: DataFrame, entries: DataFrame | None, s: Settings = DEFAULT,
+                      graph: str | None = None) -> DataFrame:
+    """Graph boost per fused dimension (price, qty, concen) from the recent trade graph; with
+    ``graph`` one graph per value of that column (all ranked in the same iterations)."""
     ids = entries.filter(F.col("entity_id").isNotNull()).select("entity_id").distinct() if entries is not None \
         else None
-    out = scored
-    for dim in GRAPH_DIMS:
-        nodes = graph_nodes(scored, ids, s)
-        edges = graph_edges(scored, ids, dim, s).checkpoint()
-        ranks = pagerank(nodes, edges, s)
-        comms = communities(nodes, edges, s)
-        boosts = node_boost(ranks, comms, node_scores(scored, f"{dim}_score"), ids, s)
-        out = map_boost(out, boosts, dim)
-    return out
+    return graph_boosts(scored, ids, s, graph)
 
 
 def _load(spark: SparkSession, data_dir: str):
@@ -130,50 +124,67 @@ def _slice_rules(features: DataFrame, s: Settings) -> DataFrame:
     return with_period_jump_columns(df, s)
 
 
+# Lines of a category run are copied once per request that covers their category. Group keys are
+# prefixed with the request so every window, density and series of one request sees only its own
+# lines, and the line id carries the request in its high bits so joins by line stay one-to-one.
+REQUEST_SHIFT = 40
+SLICED_KEYS = ("sku_name", "smtr_name", "sku_id")
+SLICE_MARK = "\u0001"
+
+
+def _to_slices(lines: DataFrame) -> DataFrame:
+    ns = F.concat(F.col("request_seq").cast("string"), F.lit(SLICE_MARK))
+    out = lines.withColumn("load_seq", F.shiftleft(F.col("request_seq"), REQUEST_SHIFT) + F.col("load_seq"))
+    for c in SLICED_KEYS:
+        out = out.withColumn(c, F.when(F.col(c).isNotNull(), F.concat(ns, F.col(c))))
+    return out
+
+
+def _from_slices(lines: DataFrame) -> DataFrame:
+    out = lines.withColumn("load_seq", F.col("load_seq").bitwiseAND(F.lit((1 << REQUEST_SHIFT) - 1)))
+    for c in SLICED_KEYS:
+        out = out.withColumn(c, F.substring_index(F.col(c), SLICE_MARK, -1))
+    return out
+
+
 def category_detection_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            s: Settings = DEFAULT, request_seqs: list[int] | None = None) -> DataFrame:
-    """Features on all lines once; then, per requested category, rules, detectors, graph boosts
-    and fusion on that category's lines only. One output folder per request; a request whose
-    run fails does not stop the others. Returns every request's labelled lines with
-    ``request_seq`` and the run log in ``<out_dir>/log``."""
+    """Features on all lines once; then, for every requested category at the same time, rules,
+    detectors, graph boosts and fusion on that category's lines only. Writes one output folder
+    per request (``request_seq=<n>``) and returns every request's labelled lines with
+    ``request_seq``. Requests matching no category produce no lines."""
     out_dir = out_dir or new_table_path(spark, "category_run")
     raw, entries = _load(spark, data_dir)
     clean = materialize(clean_lines(raw, s), "clean")
     features = materialize(build_features(clean, s), "features")
-    matches = materialize(match_categories(read_category_requests(spark, data_dir), clean), "category_matches")
     requests = read_category_requests(spark, data_dir)
     if request_seqs is not None:
         requests = requests.filter(F.col("request_seq").isin(request_seqs))
-    # The request list is the run's parameter table (a handful of rows), iterated on the driver.
-    plan = [(r["request_seq"], r["requested_name"]) for r in requests.orderBy("request_seq").collect()]
-    resolved = resolve_whitelist(entries)
-    log = []
-    for seq, name in plan:
-        started = time.time()
-        target = os.path.join(out_dir, "lines", f"request_seq={seq}")
-        status = "ok"
-        try:
-            cats = matches.filter(F.col("request_seq") == seq).select("four_cat_name")
-            sliced = features.join(cats, "four_cat_name", "left_semi")
-            scored = score_dimensions(_slice_rules(sliced, s), s)
-            scored = apply_whitelist(scored, resolved, s)
-            fused = fuse(with_graph_boosts(materialize(scored, f"scored_{seq}"), entries, s), s)
-            fused.select(*labelled_columns(fused, True)).write.mode("overwrite").parquet(target)
-        except Exception as exc:
-            status = f"failed: {type(exc).__name__}"
-        log.append((seq, name, status, round(time.time() - started, 3)))
-    spark.createDataFrame(log, "request_seq long, requested_name string, status string, seconds double").write.mode(
-        "overwrite").parquet(os.path.join(out_dir, "log"))
+    matches = materialize(match_categories(requests, clean), "category_matches").select(
+        "request_seq", "four_cat_name").distinct()
+    sliced = _to_slices(features.join(broadcast_if_small(matches), "four_cat_name"))
+    scored = materialize(score_dimensions(_slice_rules(sliced, s), s), "category_scored")
+    scored = apply_whitelist(_from_slices(scored), resolve_whitelist(entries), s)
+    fused = fuse(with_graph_boosts(materialize(scored, "category_whitelisted"), entries, s, graph="request_seq"), s)
+    cols = labelled_columns(fused, True)
+    fused.select("request_seq", *cols).write.mode("overwrite").partitionBy("request_seq").parquet(
+        os.path.join(out_dir, "lines"))
     return spark.read.parquet(os.path.join(out_dir, "lines"))
 
 
 def scheduled_category_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            s: Settings = DEFAULT) -> DataFrame:
-    """The category run over the stored request list, timed per category. Returns the per-request
-    log: status, elapsed seconds, labelled and anomalous line counts."""
+    """The category run over the stored request list. Returns one row per request: its name,
+    labelled and anomalous line counts, and the elapsed seconds of the run (all requests are
+    scored together, so they share one elapsed time)."""
     out_dir = out_dir or new_table_path(spark, "scheduled_run")
+    started = time.time()
     lines = category_detection_run(spark, data_dir, out_dir, s)
-    log = spark.read.parquet(os.path.join(out_dir, "log"))
-    counts = lines.groupBy("request_seq").agg(F.count(F.lit(1)).alias("lines"),
-                                             F.sum((F.col("risk_level") == "异常").cast("long")).alias("anomalous"))
-    return log.join(counts, "request_seq", "left").fillna(0, subset=["lines", "anomalous"]).orderBy("request_seq")
+    counts = materialize(lines.groupBy("request_seq").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum((F.col("risk_level") == "异常").cast("long")).alias("anomalous")),
+        "scheduled_counts")
+    elapsed = round(time.time() - started, 3)
+    requests = read_category_requests(spark, data_dir)
+    return requests.join(counts, "request_seq", "left").select(
+        "request_seq", "requested_name", F.coalesce("lines", F.lit(0)).alias("lines"),
+        F.coalesce("anomalous", F.lit(0)).alias("anomalous"), F.lit(elapsed).alias("seconds"))
