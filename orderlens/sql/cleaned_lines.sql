@@ -1,5 +1,5 @@
--- Cleaned order lines, in DuckDB SQL over the raw order_lines table: the reference
--- statement the cleaning operators are tested against.
+-- Cleaned order lines in DuckDB SQL over the raw order_lines table; the cleaning operators are
+-- tested against this statement.
 WITH parsed AS (
     SELECT *,
         CASE WHEN regexp_full_match(trim(replace(replace(tax_price, ',', ''), '万', '')),
