@@ -46,11 +46,13 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, data_dir: str, s: Settings = S) -> DataFrame:
-    return cl.clean_lines(_raw(spark, data_dir), s)
+    """Cleaned lines, written once to the shared folder: most jobs read them several times."""
+    return materialize(cl.clean_lines(_raw(spark, data_dir), s), "clean")
 
 
 def _product(spark, data_dir, s: Settings = S, sparsity: bool = False) -> DataFrame:
-    return feat.zero_filled(feat.product_features(_clean(spark, data_dir, s), s, sparsity))
+    """Product-family features, written once: detectors read them in several branches."""
+    return materialize(feat.zero_filled(feat.product_features(_clean(spark, data_dir, s), s, sparsity)), "product")
 
 
 def _all_features(spark, data_dir, s: Settings = S) -> DataFrame:
