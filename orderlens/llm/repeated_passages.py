@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from orderlens.llm.common import BATCH_ROWS, add_columns, read_documents, small
 from orderlens.session import materialize
-from pyspark.sql import types as T
 
 # Bytes of a window, and of the strings whose least hash routes it.
 WINDOW, GRAM = 200, 24
@@ -113,16 +112,19 @@ def longest_matches(content: bytes) -> np.ndarray:
     n = len(content)
     # Behind the end, every byte differs from all others, so that no match runs over it.
     text = np.concatenate([np.frombuffer(content, np.uint8).astype(np.int16), 256 + np.arange(64, dtype=np.int16)])
-    rank, size = text[:n].astype(np.int64) + 1, 1
+    # Suffixes are sorted by their first seven bytes (nine bits each), then by twice as many each time.
+    size, rank = 7, np.zeros(n, np.int64)
+    pairs = sum(text[k : n + k].astype(np.int64) << 9 * (6 - k) for k in range(7))
     while True:
+        order = np.argsort(pairs)
+        ordered = pairs[order]
+        new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+        rank[order] = np.cumsum(new)
+        if new.all():
+            break
         pairs = rank << 32
         pairs[: n - size] += rank[size:]
-        order = np.argsort(pairs, kind="stable")
-        new = np.concatenate([[True], pairs[order[1:]] != pairs[order[:-1]]])
-        rank[order] = np.cumsum(new)
         size *= 2
-        if new.all() or size >= n:
-            break
     # The transform is the byte before each sorted suffix. Inside a run of equal bytes a match is
     # one shorter than that of the place before it, so only run ends are measured.
     before = text[order - 1]
