@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.common import let, read_documents, small
 from orderlens.llm.licenses import words_of
+from orderlens.session import materialize
 
 SHINGLE_WORDS = 5
 
@@ -60,7 +61,7 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFram
     looked_up = docs.select("doc_id", F.explode(_shingles(F.col("text"), _hash)).alias("hash"))
     hits = looked_up.join(small(item_sketches(items, percent)), "hash")
     pairs = hits.groupBy("doc_id", "item_id").agg(F.count_distinct("hash").alias("hits"), F.min("least_hits").alias("least_hits"))
-    pairs = pairs.where("hits >= least_hits").select("doc_id", "item_id")
+    pairs = materialize(pairs.where("hits >= least_hits").select("doc_id", "item_id"), "suspected-pairs")
 
     wanted = items.select("item_id", F.explode(_shingles(F.col("text"), _spelt)).alias("shingle")).distinct()
     sizes = wanted.groupBy("item_id").agg(F.count("*").alias("n_shingles"))

@@ -96,8 +96,8 @@ def co_train(views: list[list[np.ndarray]], target: np.ndarray) -> dict | None:
     """The model of rows seen in two views; ``target`` is 1, 0, or NaN without a label.
 
     None if the labelled rows do not hold both classes."""
-    labelled = np.flatnonzero(~np.isnan(target))
-    learn, check = labelled[labelled % 4 != 0], labelled[labelled % 4 == 0]
+    labelled = np.random.default_rng(0).permutation(np.flatnonzero(~np.isnan(target)))
+    learn, check = labelled[len(labelled) // 4 :], labelled[: len(labelled) // 4]
     if min(len(set(target[learn])), len(set(target[check]))) < 2:
         return None
     taught = [dict(zip(learn, target[learn], strict=True)) for _ in views]
