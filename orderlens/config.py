@@ -83,7 +83,6 @@ class Settings:
     signal_floor: float = 80.0
 
     # change points
-    cp_min_points: int = 5
     cp_penalty_buyer: float = 3.0
     cp_penalty_sku: float = 4.0
     cp_penalty_supplier: float = 3.0
@@ -103,8 +102,8 @@ class Settings:
     # graph
     graph_days: int = 30
     pagerank_damping: float = 0.85
-    pagerank_iterations: int = 100
-    pagerank_tolerance: float = 1e-6
+    pagerank_iterations: int = 200
+    pagerank_tolerance: float = 1e-9
     community_rounds: int = 10
     boost_rank_weight: float = 0.7
     boost_community_weight: float = 0.3

@@ -367,12 +367,9 @@ def inverted_v_filter(spark, data_dir):
 
 def price_trend_band(spark, data_dir):
     """Per line of products with >= 10 lines: upper band, deviation and whether the line is a trend
-    anomaly that the price later falls back from."""
-    df = with_fallback_keep(_product(spark, data_dir), S)
-    band = trend_band(df, S)
-    return band.join(df.select("load_seq", "fallback_keep"), "load_seq").select(
-        "load_seq", F.col("upper").alias("confidence_interval"), "deviation",
-        (F.col("trend_anomaly") & (F.col("fallback_keep") == 1)).alias("anomaly"))
+    anomaly."""
+    return trend_band(_product(spark, data_dir), S).select(
+        "load_seq", F.col("upper").alias("confidence_interval"), "deviation", F.col("trend_anomaly").alias("anomaly"))
 
 
 def high_price_concentration(spark, data_dir):
@@ -485,6 +482,11 @@ def quantity_only_run(spark, data_dir):
     return runs.quantity_only_run(spark, data_dir)
 
 
+def quantity_hit_counts(spark, data_dir):
+    """Cleaned lines by the quantity checks that flag them, with their share of all lines."""
+    return runs.quantity_hit_counts(runs.quantity_only_run(spark, data_dir))
+
+
 def category_detection_run(spark, data_dir):
     return runs.category_detection_run(spark, data_dir)
 

@@ -57,9 +57,11 @@ def qty_cluster_outliers(lines: DataFrame, s: Settings = DEFAULT) -> DataFrame:
 
 def with_fallback_keep(df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """``fallback_keep``: the product's price falls to <= 95 % of this line's within the next
-    5 lines or within 14 days after it (lines at the same time included). Product partitioning."""
+    5 lines or within 14 days after it (later lines at the same time included). Product partitioning."""
     nxt = F.min("tax_price").over(ordered("sku_name").rowsBetween(1, s.fallback_next_lines))
-    fwd = F.min("tax_price").over(by_time("sku_name").rangeBetween(0, days(s.fallback_days)))
+    same_time = F.min("tax_price").over(
+        Window.partitionBy("sku_name", "submit_time").orderBy("load_seq").rowsBetween(1, Window.unboundedFollowing))
+    fwd = F.least(same_time, F.min("tax_price").over(by_time("sku_name").rangeBetween(1, days(s.fallback_days))))
     limit = s.fallback_drop * F.col("tax_price")
     keep = F.col("sku_name").isNotNull() & (F.coalesce(nxt <= limit, F.lit(False)) | F.coalesce(fwd <= limit,
                                                                                                   F.lit(False)))
@@ -75,7 +77,7 @@ def trend_band(features: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     price run. Returns ``load_seq, upper, deviation, trend_anomaly``."""
     big = features.filter((F.col("sku_sample_count") >= s.trend_min_lines) & F.col("sku_name").isNotNull())
     x = F.unix_micros(F.col("submit_time")) / 86_400_000_000.0
-    fit_rows = big.groupBy("sku_name", "submit_time").agg(F.first("tax_price").alias("y"))
+    fit_rows = big.groupBy("sku_name", "submit_time").agg(F.min_by("tax_price", "load_seq").alias("y"))
     fit = fit_rows.groupBy("sku_name").agg(
         F.regr_count(F.col("y"), x).alias("n"), F.regr_slope(F.col("y"), x).alias("slope"),
         F.regr_intercept(F.col("y"), x).alias("icpt"), F.regr_sxx(F.col("y"), x).alias("sxx"),
@@ -103,62 +105,54 @@ def trend_band(features: DataFrame, s: Settings = DEFAULT) -> DataFrame:
 
 # ---------------------------------------------------------------- change points
 
-def pelt_rbf(y: np.ndarray, pen: float, min_size: int = 2, jump: int = 5) -> list[int]:
-    """Penalised exact change-point search (PELT) with a Gaussian-kernel segment cost.
+def best_split(values: np.ndarray, penalty: float, shortest: int = 2) -> list[int]:
+    """Starts of the segments after the first, in the cheapest split of a series.
 
-    Returns the start indices of the segments after the first (the change points)."""
-    n = len(y)
-    if n < 2:
+    A segment costs how far its values are from being alike (one minus their mean likeness, times
+    its length; likeness falls off with the squared distance over the median one), and every
+    further segment costs ``penalty``. All splits into segments of at least ``shortest`` values are
+    weighed: the cheapest split up to a point is the cheapest up to some earlier point and one more
+    segment."""
+    n = len(values)
+    if n < 2 * shortest:
         return []
-    d2 = (y[:, None] - y[None, :]) ** 2
-    upper = d2[np.triu_indices(n, 1)]
-    med = np.median(upper) if upper.size else 0.0
-    gram = np.exp(-(d2 / med if med != 0 else d2))
-    cs = np.zeros((n + 1, n + 1))
-    cs[1:, 1:] = gram.cumsum(0).cumsum(1)
-
-    def cost(a: int, b: int) -> float:
-        block = cs[b, b] - cs[a, b] - cs[b, a] + cs[a, a]
-        return (b - a) - block / (b - a)
-
-    ends = [k for k in range(0, n, jump) if k >= min_size] + [n]
-    best: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
-    admissible: list[int] = []
-    for end in ends:
-        admissible.append((end - min_size) // jump * jump)
-        options = [(best[t][0] + cost(t, end) + pen, t) for t in dict.fromkeys(admissible)
-                   if t in best and end - t >= min_size]
-        if not options:
-            continue
-        total, t_best = min(options)
-        best[end] = (total, best[t_best][1] + [end])
-        admissible = [t for tot, t in options if tot <= total + pen]
-    if n not in best:
-        return []
-    return best[n][1][:-1]
+    distance = np.subtract.outer(values, values) ** 2
+    scale = np.median(distance[np.triu_indices(n, 1)]) or 1.0
+    corner = np.pad(np.exp(-distance / scale), ((1, 0), (1, 0))).cumsum(axis=0).cumsum(axis=1)
+    total, origin = np.full(n + 1, np.inf), np.zeros(n + 1, dtype=int)
+    total[0] = -penalty
+    for end in range(shortest, n + 1):
+        start = np.arange(end - shortest + 1)
+        length = end - start
+        likeness = corner[end, end] - 2 * corner[start, end] + corner[start, start]
+        price = total[start] + penalty + length - likeness / length
+        origin[end] = price.argmin()
+        total[end] = price.min()
+    found, at = [], n
+    while at := int(origin[at]):
+        found.append(at)
+    return found[::-1]
 
 
 CP_SCHEMA = "entity string, period string, score double"
 
 
-def _changepoint_group(pen: float, score: float, min_points: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("period")
-        periods: list[str] = []
-        if len(pdf) >= min_points:
-            cps = pelt_rbf(pdf["value"].to_numpy(dtype=float), pen)
-            periods = [str(pdf["period"].iloc[i]) for i in cps if i < len(pdf)]
-        entity = str(pdf["entity"].iloc[0]) if len(pdf) else ""
-        return pd.DataFrame({"entity": pd.Series([entity] * len(periods), dtype=object),
-                             "period": pd.Series(periods, dtype=object),
-                             "score": pd.Series([score] * len(periods), dtype="float64")})
+def _changed_periods(penalty: float, score: float):
+    """Searches many series in one call; each row holds one entity's periods and values in order."""
+
+    def run(batches):
+        for batch in batches:
+            found = [(entity, points[i]["period"]) for entity, points in zip(batch["entity"], batch["points"], strict=True)
+                     for i in best_split(np.array([p["value"] for p in points], dtype=float), penalty)]
+            yield pd.DataFrame({"entity": [e for e, _ in found], "period": [p for _, p in found], "score": score}).astype(
+                {"entity": object, "period": object, "score": "float64"})
     return run
 
 
 def change_points(lines: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Change points of buyer monthly counts, product-id monthly mean prices and supplier weekly
-    counts. Each series is aggregated by Spark and is short (one value per period), so each
-    entity's series is searched in one Arrow batch. Returns the scored lines:
+    counts. Each series is aggregated by Spark and is short (one value per period); a batch holds
+    many series. Returns the scored lines:
     ``load_seq, source, period, score``."""
     from orderlens.functions.calendar import month_label, week_label
     lines = lines.select("load_seq", "smtr_name", "sku_id", "sup_short_name", "tax_price",
@@ -171,7 +165,8 @@ def change_points(lines: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     for source, entity, period, agg, pen, score in specs:
         series = lines.groupBy(F.col(entity).alias("entity"), F.col(period).alias("period")).agg(
             agg.cast("double").alias("value")).filter(F.col("entity").isNotNull())
-        cps = series.groupBy("entity").applyInPandas(_changepoint_group(pen, score, s.cp_min_points), CP_SCHEMA)
+        points = series.groupBy("entity").agg(F.sort_array(F.collect_list(F.struct("period", "value"))).alias("points"))
+        cps = points.mapInPandas(_changed_periods(pen, score), CP_SCHEMA)
         hit = lines.join(cps, (lines[entity] == cps["entity"]) & (lines[period] == cps["period"]))
         hit = hit.select("load_seq", F.lit(source).alias("source"), cps["period"].alias("period"), "score")
         out = hit if out is None else out.unionByName(hit)

@@ -35,7 +35,8 @@ def median(c: Column | str) -> Column:
 
 
 def clip(c: Column, floor: float) -> Column:
-    return F.greatest(c, F.lit(floor))
+    """At least ``floor``; a missing value stays missing, so that ratios to it do too."""
+    return F.when(c.isNotNull(), F.greatest(c, F.lit(floor)))
 
 
 def distinct_count_column(key: list[str], value: str) -> tuple[Column, Column]:

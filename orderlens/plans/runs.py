@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT, Settings
@@ -110,9 +110,12 @@ def quantity_only_run(spark: SparkSession, data_dir: str, s: Settings = DEFAULT)
 
 
 def quantity_hit_counts(labelled: DataFrame) -> DataFrame:
-    """Labelled lines per hit source (Q1, Q3, KDE)."""
-    return (labelled.filter(F.col("qty_label") == 1).select(F.explode("hit_sources").alias("source"))
-            .groupBy("source").agg(F.count(F.lit(1)).alias("lines")).orderBy("source"))
+    """Lines per combination of the sources that flagged them (rules Q1 and Q3, density), and their
+    share of all lines. Whitelisted lines have no source."""
+    flags = [F.array_contains("hit_sources", source).cast("int").alias(name)
+             for source, name in (("Q1", "q1"), ("Q3", "q3"), ("KDE", "density"))]
+    counts = labelled.select(*flags).groupBy("q1", "q3", "density").agg(F.count(F.lit(1)).alias("lines"))
+    return counts.withColumn("share", F.col("lines") / F.sum("lines").over(Window.partitionBy()))
 
 
 def _slice_rules(features: DataFrame, s: Settings) -> DataFrame:

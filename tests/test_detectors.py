@@ -152,3 +152,13 @@ def test_local_day_medians(spark):
         near = [v for kk, dd, v in rows if kk == k and abs(dd - d) <= 30]
         assert got[(k, d)][0] == len(near)
         assert abs(got[(k, d)][1] - float(np.median(near))) < 1e-9
+
+
+def test_change_points_at_every_period():
+    from orderlens.operators.detectors import best_split
+
+    for step in (3, 7, 13):
+        series = np.array([5.0] * step + [50.0] * (18 - step)) + np.arange(18) % 2
+        assert best_split(series, 3.0) == [step]
+    assert best_split(np.array([3.0] * 12), 3.0) == []
+    assert best_split(np.array([1.0, 9.0, 1.0]), 0.1) == []
