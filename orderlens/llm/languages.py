@@ -100,7 +100,7 @@ def word_score(model: dict, word: str) -> np.ndarray:
         return known
     for n in range(LONGEST_GRAM, 0, -1):
         if seen := [row for g in grams(word, n) if (row := model["grams"].get(g)) is not None]:
-            return np.mean(seen, axis=0) + STEP_BACK * (LONGEST_GRAM - n + 1)
+            return sum(seen) / len(seen) + STEP_BACK * (LONGEST_GRAM - n + 1)
     return np.zeros(len(model["languages"]), np.float32)
 
 
