@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -66,6 +66,7 @@ class Settings:
     qty_kde_grid_floor: float = 50.0
     qty_kde_median_ratio: float = 2.0
     qty_kde_floor: float = 10.0
+    qty_kde_min_lines: int = 5
     price_rule_cutoff: float = 80.0
 
     # trend band, clustering, inverted-V
@@ -95,8 +96,6 @@ class Settings:
     forest_sample: int = 256
     contamination: float = 0.02
     lof_neighbours: int = 20
-    lof_hash_tables: int = 4
-    lof_bucket_length: float = 2.0
     seed: int = 42
 
     # graph
@@ -104,7 +103,6 @@ class Settings:
     pagerank_damping: float = 0.85
     pagerank_iterations: int = 200
     pagerank_tolerance: float = 1e-9
-    community_rounds: int = 10
     boost_rank_weight: float = 0.7
     boost_community_weight: float = 0.3
     boost_min_node_score: float = 30.0
@@ -121,9 +119,6 @@ class Settings:
     honor_expiry: bool = False
     whitelist_as_of: dt.date = dt.date(2026, 1, 1)
 
-    # runs
-    scheduled_categories: tuple[str, ...] = field(default_factory=tuple)
-
     def with_(self, **changes) -> "Settings":
         return replace(self, **changes)
 

@@ -6,6 +6,8 @@ score_baseline). Each job builds only the feature families its result needs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from orderlens.operators import features as feat
 from orderlens.operators import rules as rl
 from orderlens.operators.audit import audit_top_lines as audit_list
 from orderlens.operators.audit import score_drift
+from orderlens.operators.cases import split_purchase_cases as split_cases
 from orderlens.operators.category import match_categories
 from orderlens.operators.density import price_density_flags as price_kde
 from orderlens.operators.density import qty_density_flags as qty_kde
@@ -27,15 +30,18 @@ from orderlens.operators.fusion import category_summary as summarize_categories
 from orderlens.operators.fusion import fuse
 from orderlens.operators.graph import GRAPH_DIMS, communities, graph_nodes, keyed, node_scores, pagerank
 from orderlens.operators.graph import graph_edges as build_edges
+from orderlens.operators.median import prior_price_medians
 from orderlens.operators.series import buyer_monthly_series as buyer_series
 from orderlens.operators.series import sku_monthly_price_series as sku_series
 from orderlens.operators.series import supplier_weekly_series as supplier_series
 from orderlens.operators.whitelist import apply_whitelist as mark_whitelisted
 from orderlens.operators.whitelist import resolve_whitelist
+from orderlens.operators.whitelist import whitelist_exposure as exposure
 from orderlens.plans import runs
 from orderlens.plans.detection import build_features, score_dimensions
 from orderlens.session import materialize, prepare
 from orderlens.sources import read_category_requests, read_order_lines, read_score_baseline, read_whitelist
+from orderlens.sources.tables import read_order_lines_csv, read_table
 
 S = DEFAULT
 
@@ -222,6 +228,12 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(_all_features(spark, data_dir), "feature_table")
 
 
+def sku_expanding_median_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per priced line, the exact median of its product's earlier prices, however large the product."""
+    prepare(spark)
+    return prior_price_medians(read_table(spark, data_dir, "price_lines"))
+
+
 # ---------------------------------------------------------------- series
 
 def buyer_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,7 +419,7 @@ def _all_graphs(lines, ids):
         n, e = graph_nodes(k, ids, S), build_edges(k, ids, dim, S)
         nodes = n if nodes is None else nodes.unionByName(n)
         edges = e if edges is None else edges.unionByName(e)
-    return nodes, edges.checkpoint()
+    return nodes, materialize(edges, "graph-edges")
 
 
 def graph_pagerank(spark, data_dir):
@@ -421,7 +433,16 @@ def graph_communities(spark, data_dir):
     """Modularity communities of every node of the three dimensions' graphs."""
     lines, ids = _graph_inputs(spark, data_dir)
     nodes, edges = _all_graphs(materialize(lines, "graph_lines"), ids)
-    return communities(nodes, edges, S).select(F.col("g").alias("dim"), "node", "community")
+    return communities(nodes, edges).select(F.col("g").alias("dim"), "node", "community")
+
+
+def graph_communities_small(spark, data_dir):
+    """Communities of the stored trade graph, each named by its least node, with their sizes."""
+    links = read_table(spark, data_dir, "trade_links").withColumn("g", F.lit("trade"))
+    nodes = links.select("g", F.explode(F.array("src", "dst")).alias("node")).distinct()
+    found = materialize(communities(nodes, links), "small-communities")
+    sizes = found.groupBy("community").agg(F.count(F.lit(1)).alias("members"))
+    return found.join(sizes, "community").select("node", "community", "members")
 
 
 def graph_node_scores(spark, data_dir):
@@ -495,6 +516,33 @@ def scheduled_category_run(spark, data_dir):
     return runs.scheduled_category_run(spark, data_dir)
 
 
+def category_detection_run_lines(spark, data_dir):
+    return runs.category_line_alarms(spark, data_dir)
+
+
+def alarm_changes_between_runs(spark, data_dir, previous_run=dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)):
+    """Lines whose alarm was raised or cleared since the run of ``previous_run``."""
+    return runs.alarm_changes(_raw(spark, data_dir), previous_run)
+
+
+def whitelist_exposure(spark, data_dir):
+    """Per whitelist entry: the lines, money and alarms that it exempts."""
+    return exposure(runs.line_alarms(_raw(spark, data_dir)), load_whitelist(spark, data_dir))
+
+
+def split_purchase_cases(spark, data_dir):
+    """Split-purchase hits, gathered into cases for review."""
+    features = rl.with_split_window_columns(feat.with_buyer_stats(_product(spark, data_dir)), S)
+    return split_cases(materialize(features, "split-features"), S)
+
+
+def clean_csv_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Cleaned lines of a CSV extract; ``row_no`` is the row's position in it."""
+    prepare(spark)
+    lines = cl.clean_lines(materialize(read_order_lines_csv(spark, path), "csv-lines"), S)
+    return lines.select(*cl.CLEAN_COLUMNS).withColumnRenamed("load_seq", "row_no")
+
+
 def incremental_clean_ingest(spark, data_dir):
     from orderlens.streaming.ingest import ingest_clean_lines
     return ingest_clean_lines(spark, data_dir)

@@ -113,14 +113,17 @@ def density_quantile(values: DataFrame, grid_floor: float, s: Settings = DEFAULT
 
 
 def qty_density_flags(features: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Per line of products with at least ``small_sample`` lines: the product's quantity
-    threshold max(kde95, 2 x median, 10) and whether the line reaches it."""
+    """Per line of products with at least ``small_sample`` lines in all and ``qty_kde_min_lines``
+    here: the product's threshold max(kde95, 2 x median, 10) over the lines given, and whether the
+    line reaches it."""
     big = features.filter((F.col("sku_sample_count") >= s.small_sample) & F.col("sku_name").isNotNull())
-    kde = density_quantile(big.select(F.col("sku_name").alias("key"), F.col("pur_qty").cast("double").alias("v")),
-                           s.qty_kde_grid_floor, s)
-    out = big.select("load_seq", "sku_name", "pur_qty", "sku_qty_median").join(
-        kde.withColumnRenamed("key", "sku_name"), "sku_name")
-    threshold = F.greatest(F.col("kde_threshold"), s.qty_kde_median_ratio * F.col("sku_qty_median"),
+    big = big.select("load_seq", "sku_name", "pur_qty")
+    medians = big.groupBy("sku_name").agg(F.count(F.lit(1)).alias("_n"), F.percentile("pur_qty", F.lit(0.5)).alias("_median"))
+    medians = medians.filter(F.col("_n") >= s.qty_kde_min_lines)
+    kde = density_quantile(big.join(medians, "sku_name", "left_semi").select(
+        F.col("sku_name").alias("key"), F.col("pur_qty").cast("double").alias("v")), s.qty_kde_grid_floor, s)
+    out = big.join(medians, "sku_name").join(kde.withColumnRenamed("key", "sku_name"), "sku_name")
+    threshold = F.greatest(F.col("kde_threshold"), s.qty_kde_median_ratio * F.col("_median"),
                            F.lit(s.qty_kde_floor))
     return out.select("load_seq", threshold.alias("threshold"),
                       F.when(F.col("pur_qty") >= threshold, 100.0).otherwise(0.0).alias("score"))

@@ -81,6 +81,9 @@ def with_category_stats(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- product family
 
+CONSIGNEE_DAY_KEY = ["consigner_valid", "sku_name", "proj_valid", "submit_day"]
+
+
 def with_sku_history(df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Product history (prior lines) and whole-history product statistics."""
     df = df.repartition("sku_name")
@@ -118,10 +121,8 @@ def with_sku_history(df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
         F.count(F.lit(1)).over(whole("sec_dept_short_name", "sku_name")).alias("dept_sku_lines"),
         median(_qty()).over(whole("sec_dept_short_name", "sku_name")).alias("dept_sku_median_qty"),
         F.avg(_price()).over(whole("sku_name", "sup_short_name")).alias("_sup_avg_price"),
-        F.count(F.lit(1)).over(whole("consigner_valid", "sku_name", "proj_valid", "submit_day"))
-        .alias("consigner_day_lines"),
-        F.sum(_amount()).over(whole("consigner_valid", "sku_name", "proj_valid", "submit_day"))
-        .alias("consigner_day_amount"),
+        F.count(F.lit(1)).over(whole(*CONSIGNEE_DAY_KEY)).alias("consigner_day_lines"),
+        F.sum(_amount()).over(whole(*CONSIGNEE_DAY_KEY)).alias("consigner_day_amount"),
     ]
     df = df.select("*", *cols)
     df = df.join(medians, "load_seq", "left")

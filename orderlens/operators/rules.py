@@ -71,15 +71,19 @@ S2_KEY = ["smtr_name", "sup_short_name", "sku_name", "proj_group", "address_norm
 S6_KEY = ["smtr_name", "sku_name", "address_norm", "proj_group", "consigner_name"]
 
 
+def cross_day_trigger(s: Settings = DEFAULT) -> Column:
+    """Whether a line and those of its key in the week before it exceed the threshold that it stays below."""
+    back = by_time(*S2_KEY).rangeBetween(-days(s.split_window_days), 0)
+    trigger = ((F.count(F.lit(1)).over(back) >= 2) & (F.sum("sub_ttl").over(back) > c("split_threshold"))
+               & (c("sub_ttl") < c("split_threshold")))
+    return F.coalesce(trigger, F.lit(False))
+
+
 def with_split_window_columns(df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Cross-day and frequency windows; every key starts with the buyer, so they run in the
     buyer partitioning without another shuffle."""
-    wd = days(s.split_window_days)
-    back = by_time(*S2_KEY).rangeBetween(-wd, 0)
-    fwd = by_time(*S2_KEY).rangeBetween(0, wd)
-    trig = ((F.count(F.lit(1)).over(back) >= 2) & (F.sum("sub_ttl").over(back) > c("split_threshold"))
-            & (c("sub_ttl") < c("split_threshold")))
-    df = df.withColumn("_s2_trigger", F.coalesce(trig, F.lit(False)).cast("int"))
+    fwd = by_time(*S2_KEY).rangeBetween(0, days(s.split_window_days))
+    df = df.withColumn("_s2_trigger", cross_day_trigger(s).cast("int"))
     df = df.withColumn("s2_hit", F.max("_s2_trigger").over(fwd) == 1)
     short = days(s.freq_short_days)
     long_ = days(s.freq_long_days)

@@ -56,3 +56,20 @@ def apply_whitelist(lines: DataFrame, resolved: DataFrame | None, s: Settings =
 def whitelist_ids(entries: DataFrame) -> DataFrame:
     """All listed entity ids, expired or not, exactly as stored."""
     return entries.filter(F.col("entity_id").isNotNull()).select("entity_id").distinct()
+
+
+def whitelist_exposure(lines: DataFrame, resolved: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Per entity of the list: whether it has ``expired``, the ``lines`` and ``amount`` it covers, the
+    ``alarms`` it hides, and those that ``only_here`` are hidden. ``lines`` carry ``alarm`` (0 or 1)."""
+    names = F.array_distinct(F.array(*ENTITY_COLUMNS))
+    covered = lines.select("load_seq", "sub_ttl", "alarm", F.explode(names).alias("entity_id")).join(
+        broadcast_if_small(resolved.select("entity_id")), "entity_id")
+    single = covered.where("alarm = 1").groupBy("load_seq").agg(
+        F.count(F.lit(1)).alias("n"), F.first("entity_id").alias("entity_id")).where("n = 1").groupBy("entity_id").agg(
+        F.count(F.lit(1)).alias("only_here"))
+    sums = covered.groupBy("entity_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("sub_ttl").alias("amount"),
+                                            F.sum("alarm").alias("alarms"))
+    return resolved.join(sums, "entity_id", "left").join(single, "entity_id", "left").select(
+        "entity_id", (F.col("expiry_date") < F.lit(s.whitelist_as_of)).cast("int").alias("expired"),
+        F.coalesce("lines", F.lit(0)).alias("lines"), F.coalesce("amount", F.lit(0.0)).alias("amount"),
+        F.coalesce("alarms", F.lit(0)).alias("alarms"), F.coalesce("only_here", F.lit(0)).alias("only_here"))

@@ -56,9 +56,9 @@ def _append(reasons: str, cond, tag: str):
     return F.when(cond, F.array_append(F.col(reasons), F.lit(tag))).otherwise(F.col(reasons))
 
 
-def score_dimensions(features: DataFrame, s: Settings = DEFAULT, trend: bool = True) -> DataFrame:
-    """Per line: ``{price,qty,split,concen,ts}_score``, ``{dim}_reasons``, ``split_modes``,
-    ``is_violated`` (0/100), detector flags, trend band and ``invis_attention``."""
+def rule_and_density_scores(features: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Per line: ``{price,qty,split,concen,ts}_score``, ``{dim}_reasons``, ``split_modes`` and
+    ``is_violated`` (0/100) by the rules and the density detectors; stored."""
     df = merge_rules(features, PRICE_RULES + QTY_RULES + SPLIT_RULES + TIME_RULES, s)
     for dim in ("price", "qty", "split", "ts"):
         df = df.withColumnRenamed(f"{dim}_rule_score", f"{dim}_score")
@@ -79,7 +79,21 @@ def score_dimensions(features: DataFrame, s: Settings = DEFAULT, trend: bool = T
     df = merge_rules(df, CONCEN_RULES, s).withColumnRenamed("concen_rule_score", "concen_score")
     df = df.withColumn("is_violated", F.greatest("_violated_first", "rule_violated")).drop(
         "_violated_first", "rule_violated")
-    df = materialize(df, "rule_scores")
+    return materialize(df, "rule_scores")
+
+
+def alarms(scored: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """``scored`` (by rules and densities) with ``violated`` and ``alarm``, both 0 or 1."""
+    violated = F.col("is_violated") > 0
+    alarm = (violated | (F.greatest("price_score", "qty_score") >= s.verdict_threshold)
+             | (F.col("split_score") >= s.split_verdict_threshold) | F.array_contains("concen_reasons", "C2"))
+    return scored.withColumn("violated", violated.cast("int")).withColumn("alarm", alarm.cast("int"))
+
+
+def score_dimensions(features: DataFrame, s: Settings = DEFAULT, trend: bool = True) -> DataFrame:
+    """The scores of ``rule_and_density_scores``, raised by clustering, trend band and the
+    concentration step, with those detectors' columns and ``invis_attention``."""
+    df = rule_and_density_scores(features, s)
     cluster = qty_cluster_outliers(df, s)
     df = _flag_join(df, cluster, "qty_cluster_hit")
     if trend:

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT, Settings
-from orderlens.operators.audit import audit_top_lines, score_drift
+from orderlens.operators.audit import audit_top_lines, score_drift, updated_baseline
 from orderlens.operators.category import match_categories
 from orderlens.operators.common import broadcast_if_small
 from orderlens.operators.clean import clean_lines
-from orderlens.operators.fusion import category_summary, fuse
+from orderlens.operators.fusion import ANOMALOUS, NORMAL, category_summary, fuse
 from orderlens.operators.graph import GRAPH_DIMS, graph_boosts
 from orderlens.operators.rules import (with_period_jump_columns, with_split_window_columns,
                                        with_supplier_gap_columns)
 from orderlens.operators.detectors import with_fallback_keep
 from orderlens.operators.whitelist import apply_whitelist, resolve_whitelist
-from orderlens.plans.detection import build_features, score_dimensions
+from orderlens.plans.detection import alarms, build_features, rule_and_density_scores, score_dimensions
 from orderlens.session import materialize, new_table_path, prepare
+from orderlens.sources.tables import table_path
 from orderlens.sources import read_category_requests, read_order_lines, read_score_baseline, read_whitelist
 
 # Columns of the labelled output, in order.
@@ -71,17 +74,19 @@ def full_detection_run(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def complete_flow_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      s: Settings = DEFAULT) -> DataFrame:
+                      s: Settings = DEFAULT, baseline_dir: str | None = None) -> DataFrame:
     """Full flow with graph boosts, fusion, score-drift check against the stored baseline and the
-    audit list; writes all four outputs. Returns the labelled lines."""
+    audit list. Writes the labelled lines, drift, audit list and the updated baseline; the next run
+    reads that one if ``baseline_dir`` names this run's ``out_dir``. Returns the labelled lines."""
     out_dir = out_dir or new_table_path(spark, "complete_run")
     raw, entries = _load(spark, data_dir)
     scored = materialize(scored_lines(spark, data_dir, s), "scored")
     boosted = with_graph_boosts(scored, entries, s)
     fused = materialize(fuse(boosted, s), "fused")
     fused.select(*labelled_columns(fused, True)).write.mode("overwrite").parquet(os.path.join(out_dir, "lines"))
-    score_drift(fused, read_score_baseline(spark, data_dir), s).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "drift"))
+    drift = materialize(score_drift(fused, read_score_baseline(spark, baseline_dir or data_dir), s), "drift")
+    drift.write.mode("overwrite").parquet(os.path.join(out_dir, "drift"))
+    updated_baseline(drift).write.mode("overwrite").parquet(table_path(out_dir, "score_baseline"))
     audit_top_lines(fused, s).write.mode("overwrite").parquet(os.path.join(out_dir, "audit"))
     return spark.read.parquet(os.path.join(out_dir, "lines"))
 
@@ -129,25 +134,45 @@ def _slice_rules(features: DataFrame, s: Settings) -> DataFrame:
 
 # Lines of a category run are copied once per request that covers their category. Group keys are
 # prefixed with the request so every window, density and series of one request sees only its own
-# lines, and the line id carries the request in its high bits so joins by line stay one-to-one.
-REQUEST_SHIFT = 40
+# lines. Line ids are renumbered per request, in the same order, so joins by line stay one-to-one.
 SLICED_KEYS = ("sku_name", "smtr_name", "sku_id")
 SLICE_MARK = "\u0001"
 
 
-def _to_slices(lines: DataFrame) -> DataFrame:
-    ns = F.concat(F.col("request_seq").cast("string"), F.lit(SLICE_MARK))
-    out = lines.withColumn("load_seq", F.shiftleft(F.col("request_seq"), REQUEST_SHIFT) + F.col("load_seq"))
-    for c in SLICED_KEYS:
-        out = out.withColumn(c, F.when(F.col(c).isNotNull(), F.concat(ns, F.col(c))))
-    return out
+@dataclass(frozen=True)
+class Slices:
+    """Cleaned lines and their features, copied per request; ``restore`` gives the ids and names back."""
+
+    clean: DataFrame
+    features: DataFrame
+    least: int
+    width: int
+
+    def restore(self, lines: DataFrame) -> DataFrame:
+        out = lines.withColumn("load_seq", F.pmod("load_seq", F.lit(self.width)) + self.least)
+        for c in SLICED_KEYS:
+            out = out.withColumn(c, F.substring_index(F.col(c), SLICE_MARK, -1))
+        return out
 
 
-def _from_slices(lines: DataFrame) -> DataFrame:
-    out = lines.withColumn("load_seq", F.col("load_seq").bitwiseAND(F.lit((1 << REQUEST_SHIFT) - 1)))
+def _sliced_features(spark: SparkSession, data_dir: str, raw: DataFrame, s: Settings,
+                     request_seqs: list[int] | None = None) -> Slices:
+    """Features on all lines once, then the lines of every request's categories with its rule columns."""
+    clean = materialize(clean_lines(raw, s), "clean")
+    features = materialize(build_features(clean, s), "features")
+    requests = read_category_requests(spark, data_dir)
+    if request_seqs is not None:
+        requests = requests.filter(F.col("request_seq").isin(request_seqs))
+    matches = match_categories(requests, clean).select("request_seq", "four_cat_name").distinct()
+    matches = materialize(matches.withColumn("_slice", F.dense_rank().over(Window.orderBy("request_seq"))), "category_matches")
+    least, greatest = clean.agg(F.min("load_seq"), F.max("load_seq")).first()
+    least, width = least or 0, (greatest or 0) - (least or 0) + 1
+    lines = features.join(broadcast_if_small(matches), "four_cat_name").withColumn(
+        "load_seq", F.col("_slice").cast("long") * width + (F.col("load_seq") - least)).drop("_slice")
+    mark = F.concat(F.col("request_seq").cast("string"), F.lit(SLICE_MARK))
     for c in SLICED_KEYS:
-        out = out.withColumn(c, F.substring_index(F.col(c), SLICE_MARK, -1))
-    return out
+        lines = lines.withColumn(c, F.concat(mark, F.col(c)))
+    return Slices(clean, _slice_rules(lines, s), least, width)
 
 
 def category_detection_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -158,16 +183,9 @@ def category_detection_run(spark: SparkSession, data_dir: str, out_dir: str | No
     ``request_seq``. Requests matching no category produce no lines."""
     out_dir = out_dir or new_table_path(spark, "category_run")
     raw, entries = _load(spark, data_dir)
-    clean = materialize(clean_lines(raw, s), "clean")
-    features = materialize(build_features(clean, s), "features")
-    requests = read_category_requests(spark, data_dir)
-    if request_seqs is not None:
-        requests = requests.filter(F.col("request_seq").isin(request_seqs))
-    matches = materialize(match_categories(requests, clean), "category_matches").select(
-        "request_seq", "four_cat_name").distinct()
-    sliced = _to_slices(features.join(broadcast_if_small(matches), "four_cat_name"))
-    scored = materialize(score_dimensions(_slice_rules(sliced, s), s), "category_scored")
-    scored = apply_whitelist(_from_slices(scored), resolve_whitelist(entries), s)
+    slices = _sliced_features(spark, data_dir, raw, s, request_seqs)
+    scored = materialize(score_dimensions(slices.features, s), "category_scored")
+    scored = apply_whitelist(slices.restore(scored), resolve_whitelist(entries), s)
     fused = fuse(with_graph_boosts(materialize(scored, "category_whitelisted"), entries, s, graph="request_seq"), s)
     cols = labelled_columns(fused, True)
     fused.select("request_seq", *cols).write.mode("overwrite").partitionBy("request_seq").parquet(
@@ -175,6 +193,35 @@ def category_detection_run(spark: SparkSession, data_dir: str, out_dir: str | No
     return spark.read.parquet(os.path.join(out_dir, "lines"))
 
 
+def category_line_alarms(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """Every request's lines with the scores, alarm and verdict that rules and densities alone give,
+    in fixed columns, so that runs can be compared line by line. Whitelisted lines keep their scores."""
+    raw, entries = _load(spark, data_dir)
+    slices = _sliced_features(spark, data_dir, raw, s)
+    lines = alarms(slices.restore(rule_and_density_scores(slices.features, s)), s)
+    lines = apply_whitelist(lines, resolve_whitelist(entries), s)
+    verdict = F.when((F.col("is_whitelisted") == 0) & (F.col("alarm") == 1), ANOMALOUS).otherwise(NORMAL)
+    return lines.select("request_seq", "load_seq", "four_cat_name", F.col("is_whitelisted").alias("whitelisted"),
+                        "price_score", "qty_score", "split_score", "violated", "alarm", verdict.alias("verdict"))
+
+
+def line_alarms(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """All cleaned lines of ``raw`` with ``alarm``, judged together."""
+    clean = materialize(clean_lines(raw, s), "clean")
+    return alarms(rule_and_density_scores(materialize(build_features(clean, s), "features"), s), s)
+
+
+def alarm_changes(raw: DataFrame, previous_run: dt.datetime, s: Settings = DEFAULT) -> DataFrame:
+    """Lines whose alarm differs between a run over what had arrived by ``previous_run`` and one over
+    all lines: ``load_seq``, ``change`` ('new' or 'cleared') and ``read_before`` (0 or 1)."""
+    seen = F.col("loaded_at") <= F.lit(previous_run)
+    raised = [line_alarms(rows, s).where("alarm = 1").select("load_seq", F.lit(True).alias(name))
+              for rows, name in ((raw.where(seen), "before"), (raw, "now"))]
+    changed = raised[0].join(raised[1], "load_seq", "full").where("before is null or now is null")
+    return changed.join(raw.select("load_seq", seen.cast("int").alias("read_before")), "load_seq").select(
+        "load_seq", F.when(F.col("now"), "new").otherwise("cleared").alias("change"), "read_before")
+
+
 def scheduled_category_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            s: Settings = DEFAULT) -> DataFrame:
     """The category run over the stored request list. Returns one row per request: its name,

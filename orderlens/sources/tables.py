@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.session import materialize
+
 # Raw order-line columns as delivered; every one is text except the arrival fields.
 ORDER_LINE_COLUMNS = (
     "order_id", "order_no", "ord_item_id", "submit_time", "ord_type_name", "ord_status_name",
@@ -61,12 +63,29 @@ def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_order_lines(spread(read_table(spark, data_dir, "order_lines")))
 
 
+# Extracts quote a field that holds commas, quotes or line breaks, and double the quotes in it.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8", "emptyValue": "",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV extracts: every column read as text, so dirty numbers survive to cleaning."""
-    raw = spark.read.option("header", True).schema(
-        T.StructType([T.StructField(c, T.StringType(), True) for c in ("load_seq", "loaded_at") + ORDER_LINE_COLUMNS])
-    ).csv(path)
-    return conform_order_lines(raw)
+    """Order lines from a CSV extract (a file or a folder of files), by the names in its header.
+
+    Every field is text as stored; empty ones are null. An extract without ``load_seq`` gets the
+    row's position, from 1, over the files in name order, the same on every read. Line breaks inside
+    fields mean that a file is read by one task, so large extracts should come as many files."""
+    raw = spark.read.options(**CSV_FORMAT, multiLine=True).csv(path)
+    fields = [F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in raw.columns]
+    if "load_seq" in raw.columns:
+        return conform_order_lines(raw.select(*fields))
+    # The rows of a file follow each other within one partition, so their running ids are gapless.
+    rows = materialize(raw.select(*fields, F.col("_metadata.file_path").alias("_file"),
+                                  F.monotonically_increasing_id().alias("_id")), "csv-rows")
+    files = rows.groupBy("_file").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
+    files = files.select("_file", "_first", F.coalesce(earlier, F.lit(0)).alias("_before"))
+    return conform_order_lines(rows.join(files, "_file").withColumn(
+        "load_seq", F.col("_id") - F.col("_first") + F.col("_before") + 1))
 
 
 def read_whitelist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from orderlens.config import DEFAULT, Settings
 from orderlens.operators.clean import dedup_business, dedup_item, passing_rows
 from orderlens.session import new_table_path, prepare
-from orderlens.sources.tables import ORDER_LINE_SCHEMA, conform_order_lines
+from orderlens.sources.tables import ORDER_LINE_SCHEMA, conform_order_lines, table_path
 
 # Columns of the incrementally maintained cleaned table.
 INGEST_COLUMNS = ("load_seq", "order_id", "ord_item_id", "submit_time", "smtr_name", "sup_short_name", "sku_id",
@@ -36,13 +36,11 @@ def _write_batch(state_dir: str, s: Settings):
     return run
 
 
-def start_ingest(spark: SparkSession, source_dir: str, state_dir: str, glob: str = "order_lines*.parquet",
-                 files_per_batch: int = 1, s: Settings = DEFAULT):
-    """Start (or resume) the stream over the Parquet files of ``source_dir`` matching ``glob``;
-    consumes what is available now and stops. Returns the streaming query."""
+def start_ingest(spark: SparkSession, source: str, state_dir: str, files_per_batch: int = 100, s: Settings = DEFAULT):
+    """Start (or resume) the stream over the Parquet files that ``source`` names (a folder or a
+    pattern), oldest first; consumes what is available now and stops. Returns the streaming query."""
     prepare(spark)
-    stream = (spark.readStream.schema(ORDER_LINE_SCHEMA).option("pathGlobFilter", glob)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+    stream = (spark.readStream.schema(ORDER_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source))
     return (stream.writeStream.foreachBatch(_write_batch(state_dir, s))
             .option("checkpointLocation", os.path.join(state_dir, "_checkpoint"))
             .trigger(availableNow=True).start())
@@ -59,6 +57,7 @@ def ingest_clean_lines(spark: SparkSession, data_dir: str, state_dir: str | None
     """Stream ``order_lines`` of ``data_dir`` into a fresh (or given) state folder and return the
     cleaned table it maintains."""
     state_dir = state_dir or new_table_path(spark, "ingest")
-    query = start_ingest(spark, data_dir, state_dir, glob="order_lines.parquet")
+    # The pattern names the table whether it is one file or a folder of files.
+    query = start_ingest(spark, table_path(data_dir, "order_line[s]"), state_dir)
     query.awaitTermination()
     return cleaned_table(spark, state_dir)
