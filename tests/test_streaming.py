@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.clean import clean_lines
 from orderlens.sources.tables import read_order_lines
-from orderlens.streaming.ingest import INGEST_COLUMNS, cleaned_table, start_ingest
+from orderlens.streaming.ingest import INGEST_COLUMNS, cleaned_table, ingest_clean_lines, start_ingest
 
 
 def test_ingest_with_restarts_equals_batch_clean(spark, odd):
@@ -33,3 +33,11 @@ def test_ingest_with_restarts_equals_batch_clean(spark, odd):
     assert list(got.load_seq) == list(want.load_seq)
     assert got.load_seq.is_unique
     assert ((got.tax_price - want.tax_price).abs() < 1e-9).all()
+
+
+def test_ingest_reads_a_table_stored_as_a_folder(spark, odd):
+    raw = read_order_lines(spark, odd)
+    folder = tempfile.mkdtemp(prefix="ingest-test-")
+    raw.repartition(3).write.parquet(os.path.join(folder, "order_lines.parquet"))
+    got = [r["load_seq"] for r in ingest_clean_lines(spark, folder).collect()]
+    assert sorted(got) == sorted(r["load_seq"] for r in clean_lines(raw).collect())
