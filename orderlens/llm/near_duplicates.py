@@ -2,16 +2,18 @@
 
 A document is the set of its distinct five-word shingles. Its MinHash signature is cut into
 several short sequences, one for each tree. The documents are sorted by each tree's sequence, so
-that those with the longest common prefix stand together, and every document is compared with its
-neighbour and with the first document of its region. A region is a run of documents that share a
-prefix; where it is crowded, a longer prefix is asked for. Every link is confirmed on the full
-sets of shingles.
+that those with the longest common prefix stand together. A region is a run of documents that share
+a prefix. Three passes find the links: every document is compared with the first one of its region,
+then with the one that is like most others there, and at last with all documents of the region that
+are still in other groups. The first two only spare the last one work. Every link is confirmed on
+the full sets of shingles.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,12 @@ SHINGLE_WORDS = 5
 # Two documents of similarity 0.8 miss each other in all trees once in 25,000 pairs.
 TREES, DEPTH, LEAST_DEPTH = 16, 8, 3
 
-# Documents that share a prefix before a region counts as crowded.
+# Documents that share a prefix before the first pass asks for a longer one.
 CROWDED = 32
 
+# Documents of a region that are compared in one piece; larger regions are cut into several.
+PIECE = 250
+
 _random = np.random.default_rng(20_240_607)
 WORD_FACTORS = _random.integers(0, 2**63, SHINGLE_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
 HASH_FACTORS = _random.integers(0, 2**63, TREES * DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -63,35 +68,37 @@ def signature(hashes: np.ndarray) -> bytes:
 
 
 def sketch(df: DataFrame, text: str) -> DataFrame:
-    """Add the number of shingles, a digest of the whole set, and the signature."""
+    """Add the number of shingles, a digest of the whole set, the signature, and its ``marks``: the
+    last byte of each hash."""
 
     def make():
         def compute(texts: list[str | None]) -> list[pa.Array]:
             sets = [shingles(t) for t in texts]
+            signatures = [signature(s) if len(s) else None for s in sets]
             return [
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
+                pa.array(signatures, pa.binary()),
+                pa.array([s and s[3::4] for s in signatures], pa.binary()),
             ]
 
         return compute
 
-    fields = [T.StructField("n_shingles", T.LongType()), T.StructField("set", T.BinaryType()), T.StructField("signature", T.BinaryType())]
+    fields = [T.StructField("n_shingles", T.LongType()), *[T.StructField(c, T.BinaryType()) for c in ("set", "signature", "marks")]]
     return add_columns(df, text, fields, make)
 
 
-def candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs (a, b, first) of documents that stand together in a tree; ``first`` marks pairs with
-    the first document of a region."""
+def first_pairs(sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each document and the least one before it in its region of a tree."""
     rows = sketches.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
         "tree", F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("hashes"), "doc_id"
     )
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_tree, last, last_id = -1, b"", 0
+        last_tree, last = -1, b""
         size, least = [0] * (DEPTH + 1), [0] * (DEPTH + 1)
         for batch in batches:
-            pairs = []
+            a, b = [], []
             for tree, hashes, doc_id in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 shared = 0
                 while tree == last_tree and shared < DEPTH and hashes[4 * shared : 4 * shared + 4] == last[4 * shared : 4 * shared + 4]:
@@ -99,21 +106,94 @@ def candidates(sketches: DataFrame) -> DataFrame:
                 for d in range(shared + 1, DEPTH + 1):
                     size[d], least[d] = 0, doc_id
                 if shared >= LEAST_DEPTH:
-                    depth = next((d for d in range(LEAST_DEPTH, shared) if size[d] <= CROWDED), shared)
-                    pairs.append((doc_id, least[depth], True))
-                    pairs.append((doc_id, last_id, False))
+                    a.append(doc_id)
+                    b.append(least[next((d for d in range(LEAST_DEPTH, shared) if size[d] <= CROWDED), shared)])
                 for d in range(LEAST_DEPTH, DEPTH + 1):
                     size[d], least[d] = size[d] + 1, min(least[d], doc_id)
-                last_tree, last, last_id = tree, hashes, doc_id
-            a, b, first = zip(*pairs, strict=True) if pairs else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(first, pa.bool_())], names=["a", "b", "first"]
-            )
+                last_tree, last = tree, hashes
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     # The id is part of the order, so that even equal sequences can be dealt out to several tasks.
     order = ["tree", "hashes", "doc_id"]
-    pairs = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(walk, "a long, b long, first boolean")
-    return pairs.where("a <> b").groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.max("first").alias("first"))
+    return distinct_pairs(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(walk, "a long, b long"))
+
+
+def distinct_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def least_agreement(percent: int) -> int:
+    """Equal hashes that a pair with this similarity has in all but one of a million cases."""
+    n, p, below = len(HASH_FACTORS), percent / 100, 0.0
+    for equal in range(n):
+        below += comb(n, equal) * p**equal * (1 - p) ** (n - equal)
+        if below > 1e-6:
+            return equal
+    return n
+
+
+def agreement(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How many marks each row of ``x`` has in common with each row of ``y``."""
+    out = np.empty((len(x), len(y)), np.uint8)
+    step = max(1, 2**20 // y.size)
+    for start in range(0, len(x), step):
+        # Eight marks are added up at a time, one in each byte of a number.
+        equal = (x[start : start + step, None] == y[None]).view(np.uint64).sum(axis=2)
+        out[start : start + step] = (equal * np.uint64(0x0101010101010101)) >> np.uint64(56)
+    return out
+
+
+def open_pairs(sketches: DataFrame, groups: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Pairs (a, b) of documents in different groups that share a region of a tree and, by their
+    marks, may be similar enough: ``every`` one, or for each document only the one with the most
+    such partners."""
+    rows = sketches.join(small(groups), F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("group"), "marks",
+        F.explode(F.expr(
+            f"transform(sequence(0, {TREES - 1}), t -> xxhash64(t, substring(signature, t * {4 * DEPTH} + 1, {4 * LEAST_DEPTH})))"
+        )).alias("region"),
+    )
+    mixed = rows.groupBy("region").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    mixed = materialize(mixed.select("region", F.ceil(F.sqrt(F.col("n") / PIECE)).cast("int").alias("parts")), "regions")
+    # Each two parts of a region meet in one piece.
+    pieces = rows.join(small(mixed), "region").withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)")).select(
+        "region", "part", "doc_id", "group", "marks", F.explode(F.expr("sequence(0, parts - 1)")).alias("other")
+    ).select(F.xxhash64("region", F.least("part", "other"), F.greatest("part", "other")).alias("piece"), "part", "doc_id", "group", "marks")
+    least, likely = least_agreement(percent), len(HASH_FACTORS) * percent // 100
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, last = [], None
+        for batch in batches:
+            piece = batch.column(0).to_numpy()
+            starts = np.flatnonzero(np.diff(piece, prepend=piece[:1] - 1))
+            for start, end in zip(starts, [*starts[1:], len(piece)], strict=True):
+                if held and piece[start] != last:
+                    yield pa.Table.from_batches(held)
+                    held = []
+                held.append(batch.slice(start, end - start))
+                last = piece[start]
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole(batches):
+            part, ids, group = (table.column(c).to_numpy() for c in ("part", "doc_id", "group"))
+            marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(len(ids), -1)
+            x = part == part[0]
+            y = x if x.all() else ~x
+            equal = agreement(marks[x], marks[y])
+            equal[group[x][:, None] == group[y]] = 0
+            near = equal >= max(1, least)
+            if every:
+                a, b = np.nonzero(near)
+            else:
+                rows, columns = (np.argsort(-(equal >= likely).sum(axis=axis), kind="stable") for axis in (1, 0))
+                a, b = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+                a, b = np.r_[a, rows[near[rows].argmax(axis=0)[b]]], np.r_[columns[near[:, columns].argmax(axis=1)[a]], b]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[x][a]), pa.array(ids[y][b])], names=["a", "b"])
+
+    order = ["piece", "part", "doc_id"]
+    return distinct_pairs(pieces.repartition("piece").sortWithinPartitions(*order).mapInArrow(compare, "a long, b long"))
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -154,20 +234,17 @@ def group_near_duplicates(df: DataFrame, percent: int = 80, text: str = "text")
     # Equal sets, however many, are one document from here on: the one with the least id.
     equal = sketches.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("same"), F.count("*").alias("n"))
     rows = sketches.join(small(equal.where("n > 1").drop("n")), "set", "left").withColumn("same", F.coalesce("same", "doc_id"))
-    pairs = materialize(candidates(rows.where("doc_id = same and set is not null").dropDuplicates(["doc_id"])), "pairs")
-    links = materialize(confirm(pairs.where("first"), docs, percent), "confirmed")
-    groups = components(links)
-
-    def group(end: str) -> DataFrame:
-        return groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
-
-    # Other pairs matter only where they could join two groups.
-    open_pairs = pairs.where("not first").join(group("a"), "a", "left").join(group("b"), "b", "left").where(
-        F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
+    different = materialize(
+        rows.where("doc_id = same and set is not null").select("doc_id", "signature", "marks").dropDuplicates(["doc_id"]), "different"
     )
-    more = materialize(confirm(materialize(open_pairs.select("a", "b"), "pairs"), docs, percent), "confirmed")
-    if not more.isEmpty():
-        groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    groups = components(materialize(confirm(materialize(first_pairs(different), "pairs"), docs, percent), "confirmed"))
+    for every in (False, True):
+        pairs = materialize(open_pairs(different, groups, percent, every), "pairs")
+        if pairs.isEmpty():
+            break
+        more = materialize(confirm(pairs, docs, percent), "confirmed")
+        if not more.isEmpty():
+            groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     found = rows.select("doc_id", "n_shingles", "same").join(small(groups), F.col("same") == F.col("node"), "left")
     return found.select(
         "doc_id", "n_shingles", F.coalesce("component", "same").alias("component_id"),

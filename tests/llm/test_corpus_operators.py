@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
 import pytest
@@ -77,6 +78,33 @@ def test_near_duplicates_equal_brute_force(docs, odd_texts):
     assert near_duplicates.group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def changed(words: list[str], places: Sequence[int], mark: str) -> list[str]:
+    return [f"{mark}x{i}" if i in places else w for i, w in enumerate(words)]
+
+
+def test_near_duplicates_in_crowded_regions_equal_brute_force(spark):
+    # Copies are like their original (0.88), whose id is not the least, but not like each other (0.78).
+    original = prose(61, 400).split()
+    texts = [changed(original, random.Random(i).sample(range(5, 395, 5), 5), f"c{i}") for i in range(300)]
+    texts[150] = original
+    # Pages that share three quarters of their words; every tenth has a slightly changed copy.
+    frame = prose(62, 300).split()
+    for i in range(400):
+        page = frame + prose(1000 + i, 100).split()
+        texts += [page, changed(page, range(310, 400, 30), f"p{i}")] if i % 10 == 0 else [page]
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    group = list(range(len(sets)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j] and 100 * (common := len(one & sets[j])) >= 85 * (len(one) + len(sets[j]) - common):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(df, percent=85).collect()}
+    assert found == dict(enumerate(group))
+    assert group[:300] == [0] * 300
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components(links).collect()}
