@@ -10,6 +10,8 @@ forms are also found by patterns, whose spans always stand.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
 from functools import cache
 from zlib import crc32
 
@@ -75,8 +77,11 @@ LONGEST = 24
 
 _tokens = re.compile(r"[^\W\d_]+|[0-9]+|[^\S\n]|[^\w\s]|_|\n").finditer
 
-# Stretches worth a look: words with a digit or an at-sign, and their neighbours of a few characters.
-_stretch = re.compile(r"\S{0,40}(?:[0-9]|@|\(at\)|\[at\])\S{0,80}(?:[^\S\n]\S{0,40}(?:[0-9]|@|\(at\)|\[at\]|\(dot\)|\[dot\])\S{0,80}){0,12}")
+# Tokens that the field reads at once; longer stretches are read in overlapping pieces.
+PIECE = 10 * LONGEST
+
+# What a stretch worth a look is built around.
+_sign = re.compile(r"[0-9]+|@|[(\[](?:at|dot)[)\]]")
 
 _clue = re.compile(r"(?i)(mail|e-mail|contact|write)|(ip|host|server|addr\w*)|(card|visa|karte|tarjeta|carte)|(tel|phone|call|fax|mobile|fon)")
 
@@ -266,19 +271,68 @@ def trained_field() -> SpanField:
 # ---- on Spark ---------------------------------------------------------------------------------
 
 
+def stretches(text: str, covered: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Parts of lines that may hold an entity outside the ``covered`` spans (sorted by start).
+
+    Each sign brings its word and the one before it, and a spelt or plain at-sign or dot also the
+    one after it; what touches is one stretch. The patterns find every IP address, so an entity
+    they leave has an at-sign or at least seven digits."""
+    start = end = digits = done = k = 0
+    mail = False
+    for sign in _sign.finditer(text):
+        a, b = sign.span()
+        while k < len(covered) and covered[k][0] <= a:
+            done = max(done, covered[k][1])
+            k += 1
+        if b <= done:
+            continue
+        number = text[a].isdigit()
+        left = text[max(0, a - 80) : a].rpartition("\n")[2]
+        words = left.rsplit(None, 2)
+        low = a - len(left) + (len(words[0]) if len(words) == 3 else 0)
+        right = text[a : b + 120].partition("\n")[0]
+        words = right.split(None, 1 if number else 2)
+        high = max(b, a + len(right) - (len(words[-1]) if len(words) == (2 if number else 3) else 0))
+        if low > end:
+            if mail or digits >= 7:
+                yield start, end
+            start, digits, mail = low, 0, False
+        end = max(end, high)
+        digits += (b - a) * number
+        mail = mail or not number
+    if mail or digits >= 7:
+        yield start, end
+
+
+def field_spans(text: str, start: int, end: int, field: SpanField) -> Iterator[Span]:
+    """What the field finds in a stretch of any length.
+
+    Pieces overlap by twice the longest entity, and each entity is taken from the piece that has
+    as many tokens as that on both sides of its start."""
+    edges = [start, *(m.end() for m in _tokens(text, start, end))]
+    first, done = 0, start
+    while True:
+        last = first + PIECE >= len(edges) - 1
+        stop = len(edges) - 1 if last else first + PIECE
+        low = first + LONGEST if first else 0
+        for a, b, kind in field.find(text[edges[first] : edges[stop]]):
+            a, b = a + edges[first], b + edges[first]
+            if a >= done and low <= bisect_left(edges, a) and (last or a < edges[stop - LONGEST]):
+                yield a, b, kind
+                done = b
+        if last:
+            return
+        first = stop - 2 * LONGEST
+
+
 def all_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
     """Spans by the patterns, and these with what the field finds elsewhere in the text."""
     base = pattern_spans(text)
     covered = [s[:2] for s in base]
     more = []
-    for stretch in _stretch.finditer(text):
-        start, end = stretch.span()
-        if any(a <= start + len(stretch[0]) - len(stretch[0].lstrip()) and end <= b for a, b in covered):
-            continue
+    for start, end in stretches(text, covered):
         near = [(a, b) for a, b in covered if a < end and b > start]
-        for a, b, kind in field.find(stretch[0]):
-            if not any(x < start + b and y > start + a for x, y in near):
-                more.append((start + a, start + b, kind))
+        more += [s for s in field_spans(text, start, end, field) if not any(x < s[1] and y > s[0] for x, y in near)]
     return base, sorted(base + more, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

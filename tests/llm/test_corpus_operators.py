@@ -188,6 +188,22 @@ def test_patterns_and_span_field(spark):
     assert rows[3].clean == "plain words"
 
 
+def test_personal_data_is_found_in_whole_texts(spark):
+    # Invented personal data.
+    examples = personal_data.invented_examples(300, seed=98)
+    numbers = [f"({200 + i}) 555-{1000 + 7 * i}" for i in range(100)]
+    texts = [*(f"Some words first\n{text}\nand some more" for text, _ in examples), " ".join(numbers),
+             "please write to anna (at) example.org soon", "or to anna [at] example [dot] org"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: {(texts[r.doc_id][s.start : s.end], s.kind) for s in r.spans} for r in personal_data.find_personal_data(df).collect()}
+    for kind in personal_data.KINDS:
+        wanted = [(i, text[a:b]) for i, (text, spans) in enumerate(examples) for a, b, k in spans if k == kind]
+        assert sum((span, kind) in found[i] for i, span in wanted) >= 0.9 * len(wanted), kind
+    assert found[300] == {(n, "phone") for n in numbers}
+    assert ("anna (at) example.org", "email") in found[301]
+    assert ("anna [at] example [dot] org", "email") in found[302]
+
+
 def test_quality_is_learned_from_two_views(spark):
     rng = random.Random(8)
     rows = [(i, prose(i, 60) if i % 2 else " ".join(w + "###" for w in prose(i, 60).split()), "a" if i % 2 or rng.random() < 0.2 else "b")
