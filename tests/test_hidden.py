@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from orderlens import jobs
+from orderlens.operators import hidden
 
 
 def test_hidden_scores(spark, tiny):
@@ -20,3 +23,19 @@ def test_hidden_scores(spark, tiny):
         assert abs(r["invis_score"] - round((r["if_score"] + r["lof_score"]) / 2, 1)) < 1e-9
         assert len(r["top_features"]) == (5 if r["invis_score"] > 60 else 0)
         assert (r["invis_reason"] == "IF+LOF") == (r["invis_score"] > 0)
+
+
+def test_outlier_factor_equals_brute_force(spark):
+    rng = np.random.default_rng(3)
+    small_groups = (rng.normal(0, 9, (60, 1, 4)) + rng.normal(0, 0.01, (60, 25, 4))).reshape(-1, 4)
+    x = np.vstack([rng.normal(0, 1, (4500, 4)), small_groups, rng.normal(0, 20, (30, 4))])
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(d, np.inf)
+    near = np.argsort(d, axis=1)[:, :20]
+    distance = np.take_along_axis(d, near, axis=1)
+    density = 1 / (np.maximum(distance, distance[:, -1][near]).mean(axis=1) + 1e-10)
+    want = density[near].mean(axis=1) / density
+    z = spark.createDataFrame([(i, *map(float, row)) for i, row in enumerate(x)], "load_seq long, a double, b double, c double, d double")
+    found = {r["load_seq"]: r["lof_raw"] for r in hidden.lof_scores(z, ["a", "b", "c", "d"]).collect()}
+    assert len(found) == len(x)
+    assert np.allclose([found[i] for i in range(len(x))], want, rtol=1e-6)
