@@ -20,8 +20,8 @@ from orderlens.llm.common import small
 from orderlens.llm.vectors import matrix, scaled
 from orderlens.session import materialize
 
-# Cells of a dimension; a cell is stored as one byte.
-CELLS = 64
+# Cells of a dimension: as many as one byte can tell apart.
+CELLS = 256
 
 # Queries compared with a block of cells at a time, and the most vectors or queries in a block.
 QUERY_STEP, BLOCK = 256, 10_000

@@ -22,7 +22,7 @@ def frame(spark, rows):
     return spark.createDataFrame([(i, [int(x) for x in v]) for i, v in rows], "vec_id long, vector array<long>")
 
 
-@pytest.mark.parametrize("cells", [2, 64])
+@pytest.mark.parametrize("cells", [2, 16, 256])
 def test_search_equals_brute_force(spark, vectors, cells):
     table = frame(spark, enumerate(vectors))
     asked = table.where("vec_id % 7 = 0")
