@@ -27,7 +27,7 @@ from orderlens.llm.common import add_columns, read_documents
 SPACE = "▁"
 
 # Encoded words remembered per worker (about 250 bytes each); the memory is emptied when full.
-WORDS_REMEMBERED = 1_000_000
+WORDS_REMEMBERED = 250_000
 
 # Words of at most this many characters are merged many at a time, longer ones each with a heap.
 SHORT_WORD = 40
