@@ -20,6 +20,8 @@ class Settings:
     recent_window: int = 10
     recent_min_rows: int = 3
     clip_floor: float = 0.01
+    # Products, buyers and categories with more lines are worked on month by month.
+    slice_lines: int = 200_000
 
     # price rules
     p1_gap_ratio: float = 2.0

@@ -30,6 +30,8 @@ from orderlens.operators.fusion import category_summary as summarize_categories
 from orderlens.operators.fusion import fuse
 from orderlens.operators.graph import GRAPH_DIMS, communities, graph_nodes, keyed, node_scores, pagerank
 from orderlens.operators.graph import graph_edges as build_edges
+from orderlens.operators.groups import price_spread
+from orderlens.operators.history import with_slices
 from orderlens.operators.median import prior_price_medians
 from orderlens.operators.series import buyer_monthly_series as buyer_series
 from orderlens.operators.series import sku_monthly_price_series as sku_series
@@ -171,9 +173,8 @@ def price_run_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sku_price_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = feat.with_sku_history(feat.with_line_keys(_clean(spark, data_dir)))
-    df = feat.sku_sparsity_columns(df).filter(F.col("sku_name").isNotNull())
-    return df.groupBy("sku_name").agg(*[F.first(f"sku_price_{m}").alias(m) for m in ("cv", "iqr", "gini", "gap")])
+    return price_spread(_clean(spark, data_dir)).select(
+        "sku_name", *[F.col(f"sku_price_{m}").alias(m) for m in ("cv", "iqr", "gini", "gap")])
 
 
 def supplier_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +254,7 @@ def supplier_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def _rule_frame(spark, data_dir, rule_id: str) -> DataFrame:
     s = S
     if rule_id == "P1":
-        df = rl.with_supplier_gap_columns(feat.with_line_keys(_clean(spark, data_dir)).repartition("sku_name"), s)
+        df = rl.with_supplier_gap_columns(feat.with_line_keys(_clean(spark, data_dir)), s)
     elif rule_id in ("P2", "P3", "P4", "Q1", "Q3", "C4", "S3"):
         df = _product(spark, data_dir)
     elif rule_id in ("C2", "S1"):
@@ -373,7 +374,7 @@ def qty_cluster_outliers(spark, data_dir):
 
 
 def inverted_v_filter(spark, data_dir):
-    df = with_fallback_keep(_clean(spark, data_dir).repartition("sku_name"), S)
+    df = with_fallback_keep(with_slices(_clean(spark, data_dir), S), S)
     return df.select("load_seq", F.col("fallback_keep").alias("keep"))
 
 

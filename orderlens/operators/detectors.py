@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT, Settings
-from orderlens.operators.common import by_time, days, ordered, whole
+from orderlens.operators.common import by_time, days
+from orderlens.operators.history import across_borders, part, with_near_values
 
 
 # ---------------------------------------------------------------- quantity clustering
@@ -58,14 +59,15 @@ def qty_cluster_outliers(lines: DataFrame, s: Settings = DEFAULT) -> DataFrame:
 def with_fallback_keep(df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """``fallback_keep``: the product's price falls to <= 95 % of this line's within the next
     5 lines or within 14 days after it (later lines at the same time included). Product partitioning."""
-    nxt = F.min("tax_price").over(ordered("sku_name").rowsBetween(1, s.fallback_next_lines))
-    same_time = F.min("tax_price").over(
-        Window.partitionBy("sku_name", "submit_time").orderBy("load_seq").rowsBetween(1, Window.unboundedFollowing))
-    fwd = F.least(same_time, F.min("tax_price").over(by_time("sku_name").rangeBetween(1, days(s.fallback_days))))
-    limit = s.fallback_drop * F.col("tax_price")
-    keep = F.col("sku_name").isNotNull() & (F.coalesce(nxt <= limit, F.lit(False)) | F.coalesce(fwd <= limit,
-                                                                                                  F.lit(False)))
-    return df.withColumn("fallback_keep", keep.cast("int"))
+    keys = part(df, "sku_name")
+    same_time = Window.partitionBy(*keys, "submit_time").orderBy("load_seq").rowsBetween(1, Window.unboundedFollowing)
+    soon = by_time(*keys).rangeBetween(1, days(s.fallback_days))
+    price = F.min("tax_price")
+    df = across_borders(df, "sku_name", s.fallback_days, lambda x: x.withColumn("_soon", F.least(price.over(same_time), price.over(soon))))
+    df = with_near_values(df, "sku_name", "tax_price", s.fallback_next_lines, "_next", later=True)
+    falls = F.least("_soon", F.array_min("_next")) <= s.fallback_drop * F.col("tax_price")
+    keep = F.col("sku_name").isNotNull() & F.coalesce(falls, F.lit(False))
+    return df.withColumn("fallback_keep", keep.cast("int")).drop("_soon", "_next")
 
 
 # ---------------------------------------------------------------- trend band

@@ -4,8 +4,9 @@ History features are "as of the line before": over the strictly earlier lines of
 group, ordered by (submit_time, load_seq). Features are computed in families that
 share one shuffle each: product (sku_name), category (four_cat_name), order
 (order_id) and buyer (smtr_name). A window keyed by a superset of the family key
-(product+supplier, department+product, ...) reuses the family's partitioning, so
-each family costs a single exchange.
+(product+supplier, ...) reuses the family's partitioning, so each family costs a
+single exchange. Groups with very many lines are worked on month by month
+(``history``); statistics of whole groups are aggregated and joined back.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from orderlens.config import DEFAULT, Settings
 from orderlens.functions.calendar import time_part_columns
 from orderlens.functions.text import normalized_address, price_roundness, project_group, valid_or_order
 from orderlens.operators.clean import amount_deviation
-from orderlens.operators.common import ordered, prior, whole
+from orderlens.operators.common import broadcast_if_small, whole
+from orderlens.operators.groups import price_spread, with_medians
+from orderlens.operators.history import median_of, part, running, with_near_values, with_slices
 from orderlens.operators.median import prior_median
-
+from orderlens.session import materialize
 
 
 def _c(name: str):
@@ -29,11 +32,6 @@ def _c(name: str):
 _price, _qty, _amount, _sku = _c("tax_price"), _c("pur_qty"), _c("sub_ttl"), _c("sku_name")
 
 
-def median(c: Column | str) -> Column:
-    """Exact median (mean of the two middle values for even counts)."""
-    return F.percentile(c, F.lit(0.5))
-
-
 def clip(c: Column, floor: float) -> Column:
     """At least ``floor``; a missing value stays missing, so that ratios to it do too."""
     return F.when(c.isNotNull(), F.greatest(c, F.lit(floor)))
@@ -61,121 +59,110 @@ def with_line_keys(lines: DataFrame, s: Settings = DEFAULT) -> DataFrame:
         price_roundness(_price()).alias("price_roundness"),
         F.unix_date(F.to_date(t)).alias("day_number"),
     )
-    return amount_deviation(out, s)
+    return with_slices(amount_deviation(out, s), s)
+
+
+# ---------------------------------------------------------------- whole groups
+
+# Medians over whole groups: per group its columns, and per median the column it is taken of.
+GROUP_MEDIANS = {
+    "category": (["four_cat_name"], {"cat_median_amount": "sub_ttl", "cat_median_qty": "pur_qty"}),
+    "dept_cat": (["sec_dept_short_name", "four_cat_name"], {"dept_cat_median_qty": "pur_qty"}),
+    "sku": (["sku_name"], {"sku_median_price_all": "tax_price", "sku_qty_median": "pur_qty", "sku_median_amount": "sub_ttl"}),
+    "dept_sku": (["sec_dept_short_name", "sku_name"], {"dept_sku_median_qty": "pur_qty"}),
+}
+
+
+def with_group_stats(df: DataFrame) -> DataFrame:
+    """Whole-history medians of category, product and department groups, the product's number of lines
+    and least price, and the rank of the supplier's mean price among the product's suppliers."""
+    offers = df.where(_sku().isNotNull()).groupBy("sku_name", "sup_short_name").agg(
+        F.avg(_price()).alias("_mean"), F.min(_price()).alias("_min"))
+    ranked = materialize(offers.select(
+        F.col("sku_name").alias("_sku"), F.col("sup_short_name").alias("_sup"), F.min("_min").over(whole("sku_name")).alias("sku_min_price_all"),
+        F.dense_rank().over(Window.partitionBy("sku_name").orderBy("_mean")).cast("long").alias("sup_price_rank")), "supplier-ranks")
+    df = df.join(broadcast_if_small(ranked), (_sku() == F.col("_sku")) & F.col("sup_short_name").eqNullSafe(F.col("_sup")), "left")
+    df = with_medians(df.drop("_sku", "_sup"), GROUP_MEDIANS).drop("category_lines", "dept_cat_lines")
+    has = _sku().isNotNull()
+    df = df.withColumn("sku_sample_count", F.when(has, F.col("sku_lines")).otherwise(0).cast("long")).drop("sku_lines")
+    return df.withColumns({c: F.when(has, F.col(c)) for c in ("sku_median_price_all", "sku_qty_median")})
+
+
+def with_price_spread(df: DataFrame, lines: DataFrame) -> DataFrame:
+    """The spread of each product's prices in ``lines`` on every line of ``df``; 0 for lines without a product."""
+    spread = materialize(price_spread(lines), "price-spread")
+    return df.join(broadcast_if_small(spread), "sku_name", "left").fillna(0.0, [c for c in spread.columns if c != "sku_name"])
 
 
 # ---------------------------------------------------------------- category family
 
-def with_category_stats(df: DataFrame) -> DataFrame:
-    """Category baselines: prior mean price, whole-history medians of amount and quantity,
-    and the department-within-category quantity median."""
-    df = df.repartition("four_cat_name")
-    return df.select(
-        "*",
-        F.avg(_price()).over(prior("four_cat_name")).alias("cat_avg_price"),
-        median(_amount()).over(whole("four_cat_name")).alias("cat_median_amount"),
-        median(_qty()).over(whole("four_cat_name")).alias("cat_median_qty"),
-        median(_qty()).over(whole("sec_dept_short_name", "four_cat_name")).alias("dept_cat_median_qty"),
-    )
+def with_category_history(df: DataFrame, lines: DataFrame) -> DataFrame:
+    """Mean price of the category's earlier lines, taken from the same ``lines`` (with line keys) in a
+    narrow table and joined by line, so that wide rows aren't dealt out by the few categories."""
+    narrow = lines.select("load_seq", "submit_time", "tax_price", *part(lines, "four_cat_name"))
+    means = running(narrow, "four_cat_name", {"_cat": _price()}).select("load_seq", F.col("_cat.mean").alias("cat_avg_price"))
+    return df.join(means, "load_seq", "left")
 
 
 # ---------------------------------------------------------------- product family
 
+def by_product(df: DataFrame) -> DataFrame:
+    """``df`` dealt out by product, and month of very large ones, for all windows of the product family."""
+    return df.repartition(*part(df, "sku_name"))
+
+
 CONSIGNEE_DAY_KEY = ["consigner_valid", "sku_name", "proj_valid", "submit_day"]
 
 
 def with_sku_history(df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Product history (prior lines) and whole-history product statistics."""
-    df = df.repartition("sku_name")
-    # Median of the earlier prices: block-wise exact median over a narrow projection, joined back.
-    positions = df.select("load_seq", "sku_name", "tax_price",
-                          F.row_number().over(ordered("sku_name")).alias("_pos"),
-                          F.count(F.lit(1)).over(whole("sku_name")).alias("_size"))
-    medians = prior_median(positions, "sku_name", "tax_price", "_pos", "_size").withColumnRenamed(
-        "prior_median", "_p_med")
-    p = prior("sku_name")
-    last_n = ordered("sku_name").rowsBetween(-s.recent_window, -1)
-    has = _sku().isNotNull()
-    first_sup = (F.row_number().over(ordered("sku_name", "sup_short_name")) == 1).cast("int")
-    df = df.withColumn("_first_sup", first_sup)
-    n_prior = F.count(F.lit(1)).over(p)
-    n_all = F.count(F.lit(1)).over(whole("sku_name"))
-    sup_count = F.coalesce(F.sum("_first_sup").over(p), F.lit(1))
-    cols = [
-        F.when(has, n_prior).otherwise(0).cast("long").alias("sku_purchase_count"),
-        F.when(has, sup_count).otherwise(0).cast("long").alias("sku_supplier_count"),
-        F.when(has, n_all).otherwise(0).cast("long").alias("sku_sample_count"),
-        F.when(has, F.avg(_price()).over(p)).alias("_p_avg"),
-        F.when(has, F.stddev_samp(_price()).over(p)).alias("_p_std"),
-        F.when(has, F.max(_price()).over(p)).alias("_p_max"),
-        F.when(has, F.min(_price()).over(p)).alias("_p_min"),
-        F.when(has, F.avg(_qty()).over(p)).alias("_q_avg"),
-        F.when(has, F.stddev_samp(_qty()).over(p)).alias("_q_std"),
-        F.when(has, F.max(_qty()).over(p)).alias("_q_max"),
-        F.when(has, median(_price()).over(last_n)).alias("_p_med_recent"),
-        F.count(F.lit(1)).over(last_n).alias("_n_recent"),
-        F.when(has, median(_price()).over(whole("sku_name"))).alias("sku_median_price_all"),
-        F.when(has, F.min(_price()).over(whole("sku_name"))).alias("sku_min_price_all"),
-        F.when(has, median(_qty()).over(whole("sku_name"))).alias("sku_qty_median"),
-        median(_amount()).over(whole("sku_name")).alias("sku_median_amount"),
-        F.count(F.lit(1)).over(whole("sec_dept_short_name", "sku_name")).alias("dept_sku_lines"),
-        median(_qty()).over(whole("sec_dept_short_name", "sku_name")).alias("dept_sku_median_qty"),
-        F.avg(_price()).over(whole("sku_name", "sup_short_name")).alias("_sup_avg_price"),
-        F.count(F.lit(1)).over(whole(*CONSIGNEE_DAY_KEY)).alias("consigner_day_lines"),
-        F.sum(_amount()).over(whole(*CONSIGNEE_DAY_KEY)).alias("consigner_day_amount"),
-    ]
-    df = df.select("*", *cols)
-    df = df.join(medians, "load_seq", "left")
-    # Runs of equal consecutive prices (gaps and islands).
-    prev_price = F.lag(_price()).over(ordered("sku_name"))
-    df = df.withColumn("_new_run", F.when(prev_price.isNull() | (prev_price != _price()), 1).otherwise(0))
-    df = df.withColumn("_run_id", F.sum("_new_run").over(
-        ordered("sku_name").rowsBetween(Window.unboundedPreceding, 0)))
-    df = df.withColumn("price_run_rank", F.row_number().over(ordered("sku_name", "_run_id")).cast("int"))
-    df = df.withColumn("sup_price_rank", F.when(has, F.dense_rank().over(
-        Window.partitionBy("sku_name").orderBy("_sup_avg_price"))).cast("long"))
-    return df.drop("_first_sup", "_new_run", "_run_id", "_sup_avg_price")
-
-
-def sku_sparsity_columns(df: DataFrame) -> DataFrame:
-    """Spread of each product's prices: cv, interquartile range, Gini and largest gap.
-
-    Needs the product partitioning; adds the four measures to every line."""
-    by_value = Window.partitionBy("sku_name").orderBy(_price(), F.col("load_seq"))
-    w = whole("sku_name")
-    df = df.select("*", F.row_number().over(by_value).alias("_rank"),
-                   (F.lead(_price()).over(by_value) - _price()).alias("_gap"))
-    n = F.count(F.lit(1)).over(w)
-    mean = F.avg(_price()).over(w)
-    total = F.sum(_price()).over(w)
-    q = F.percentile(_price(), F.array(F.lit(0.25), F.lit(0.75))).over(w)
-    cum_sum_total = F.sum((n - F.col("_rank") + 1) * _price()).over(w)
-    span = F.max(_price()).over(w) - F.min(_price()).over(w)
+    """Prices, quantities and suppliers of the product's earlier lines, the run of equal prices a line
+    stands in, and its consignee-day group. Needs ``with_group_stats`` and the product partitioning."""
     has = _sku().isNotNull()
+    same_day = whole(*CONSIGNEE_DAY_KEY, *part(df, "sku_name")[1:])
+    df = df.select("*", F.count(F.lit(1)).over(same_day).alias("consigner_day_lines"),
+                   F.sum(_amount()).over(same_day).alias("consigner_day_amount"))
+    df = running(df, "sku_name", {"_price": _price(), "_qty": _qty()})
+    df = running(df, "sku_name", {"_pair": _price()}, ["sup_short_name"])
+    df = with_near_values(df, "sku_name", "tax_price", s.recent_window, "_recent")
+    # A run of equal consecutive prices starts where the line before has another price, or there is none.
+    place = F.col("_price.n") + 1
+    last = F.get("_recent", F.lit(0))
+    df = df.withColumn("_start", F.when(last.isNull() | (last != _price()), place))
+    df = running(df, "sku_name", {"_sups": F.when(F.col("_pair.n") == 0, 1), "_runs": F.col("_start")})
+    df = df.withColumn("price_run_rank", (place - F.coalesce("_start", "_runs.high") + 1).cast("int"))
+    # Median of the earlier prices: block-wise exact median over a narrow projection, joined back.
+    df = materialize(df, "product-history")
+    lines = df.select("load_seq", "sku_name", "tax_price", place.alias("_pos"), F.col("sku_sample_count").alias("_size"))
+    medians = prior_median(lines, "sku_name", "tax_price", "_pos", "_size").withColumnRenamed("prior_median", "_p_med")
+    deviation = lambda state: F.when(F.col(f"{state}.n") >= 2, F.sqrt(F.col(f"{state}.m2") / (F.col(f"{state}.n") - 1)))
+    suppliers = F.when(F.col("_price.n") == 0, 1).otherwise(F.col("_sups.n"))
     df = df.select(
         "*",
-        F.when(has & (n > 1) & (mean > 0), F.stddev_pop(_price()).over(w) / mean).otherwise(0.0).alias("sku_price_cv"),
-        F.when(has & (n >= 2) & (mean != 0), (q[1] - q[0]) / mean).otherwise(0.0).alias("sku_price_iqr"),
-        F.when(has & (n >= 2) & (total != 0), (n + 1 - 2 * cum_sum_total / total) / n).otherwise(0.0)
-        .alias("sku_price_gini"),
-        F.when(has & (n >= 2) & (span != 0), F.max("_gap").over(w) / span).otherwise(0.0).alias("sku_price_gap"),
+        F.when(has, F.col("_price.n")).otherwise(0).cast("long").alias("sku_purchase_count"),
+        F.when(has, suppliers).otherwise(0).cast("long").alias("sku_supplier_count"),
+        *[F.when(has, c).alias(name) for name, c in {
+            "_p_avg": F.col("_price.mean"), "_p_std": deviation("_price"), "_p_max": F.col("_price.high"), "_p_min": F.col("_price.low"),
+            "_q_avg": F.col("_qty.mean"), "_q_std": deviation("_qty"), "_q_max": F.col("_qty.high"), "_p_med_recent": median_of(F.col("_recent")),
+        }.items()],
+        F.size("_recent").alias("_n_recent"),
     )
-    return df.drop("_rank", "_gap")
+    return df.drop("_price", "_qty", "_pair", "_recent", "_start", "_sups", "_runs").join(medians, "load_seq", "left")
 
 
 # ---------------------------------------------------------------- order family
 
 def with_order_stats(df: DataFrame) -> DataFrame:
-    df = df.repartition("order_id")
-    dr, has_null = distinct_count_column(["order_id"], "sku_id")
+    """Amount and number of products of the whole order; lines without an order id stand alone."""
+    df = df.withColumn("_order", F.coalesce("order_id", F.concat(F.lit("\u0001"), F.col("load_seq")))).repartition("_order")
+    dr, has_null = distinct_count_column(["_order"], "sku_id")
     df = df.withColumn("_dr", dr).withColumn("_hn", has_null)
-    sku_count = F.max("_dr").over(whole("order_id")) - F.col("_hn")
+    sku_count = F.max("_dr").over(whole("_order")) - F.col("_hn")
     has = F.col("order_id").isNotNull()
     df = df.select(
         "*",
-        F.when(has, F.sum(_amount()).over(whole("order_id"))).otherwise(0.0).alias("order_total"),
+        F.when(has, F.sum(_amount()).over(whole("_order"))).otherwise(0.0).alias("order_total"),
         F.when(has, sku_count).otherwise(0).cast("long").alias("order_sku_count"),
-    ).drop("_dr", "_hn")
+    ).drop("_dr", "_hn", "_order")
     return df.withColumn("order_single_sku", (F.col("order_sku_count") == 1).cast("int"))
 
 
@@ -187,44 +174,35 @@ SAME_DAY_KEY = ["smtr_name", "sup_short_name", "sku_name", "submit_day", "proj_n
 
 def with_buyer_stats(df: DataFrame) -> DataFrame:
     """Buyer history, buyer-day and buyer-month order counts, and same-day purchase groups."""
-    spark_mean = df.agg(F.avg(_amount()).alias("_global_avg_amount"))
-    df = df.repartition("smtr_name")
-    pb = prior("smtr_name")
-    pbs = prior("smtr_name", "sup_short_name")
+    mean = df.agg(F.avg(_amount()).alias("_global_avg_amount"))
+    keys = part(df, "smtr_name")
+    df = df.repartition(*keys)
+    day, month, same_day = [*keys, "submit_day"], [*keys, "submit_month"], whole(*SAME_DAY_KEY, *keys[1:])
+    day_dr, day_null = distinct_count_column(day, "order_id")
+    month_dr, month_null = distinct_count_column(month, "order_id")
+    df = df.select("*", day_dr.alias("_ddr"), day_null.alias("_dnull"), month_dr.alias("_mdr"), month_null.alias("_mnull"))
     df = df.select(
         "*",
-        (F.row_number().over(ordered("smtr_name", "sup_short_name")) == 1).cast("int").alias("_first_bs"),
-        (F.row_number().over(ordered("smtr_name", "sku_name")) == 1).cast("int").alias("_first_bk"),
-    )
-    day_dr, day_null = distinct_count_column(["smtr_name", "submit_day"], "order_id")
-    month_dr, month_null = distinct_count_column(["smtr_name", "submit_month"], "order_id")
-    df = df.select("*", day_dr.alias("_ddr"), day_null.alias("_dnull"))
-    df = df.select("*", month_dr.alias("_mdr"), month_null.alias("_mnull"))
-    pair_amount = F.sum(_amount()).over(pbs)
-    buyer_amount = F.sum(_amount()).over(pb)
-    same_day = whole(*SAME_DAY_KEY)
-    df = df.select(
-        "*",
-        F.avg(_amount()).over(pb).alias("_buyer_avg"),
-        F.coalesce(F.sum("_first_bs").over(pb), F.lit(1)).cast("long").alias("buyer_supplier_diversity"),
-        F.coalesce(F.sum("_first_bk").over(pb), F.lit(1)).cast("long").alias("buyer_sku_diversity"),
-        F.least(F.greatest(F.coalesce(pair_amount, F.lit(0.0)) / F.greatest(F.coalesce(buyer_amount, F.lit(0.0)),
-                                                                         F.lit(1.0)), F.lit(0.0)), F.lit(1.0))
-        .alias("buyer_sup_pair_ratio"),
-        F.count(F.lit(1)).over(pbs).cast("long").alias("buyer_sup_pair_count"),
-        F.sum(_qty()).over(whole("smtr_name", "submit_day")).cast("long").alias("buyer_daily_qty"),
-        (F.max("_ddr").over(whole("smtr_name", "submit_day")) - F.col("_dnull")).cast("long")
-        .alias("buyer_daily_orders"),
-        (F.max("_mdr").over(whole("smtr_name", "submit_month")) - F.col("_mnull")).cast("long")
-        .alias("buyer_monthly_orders"),
+        F.sum(_qty()).over(whole(*day)).cast("long").alias("buyer_daily_qty"),
+        (F.max("_ddr").over(whole(*day)) - F.col("_dnull")).cast("long").alias("buyer_daily_orders"),
+        (F.max("_mdr").over(whole(*month)) - F.col("_mnull")).cast("long").alias("buyer_monthly_orders"),
         F.count(F.lit(1)).over(same_day).cast("long").alias("same_day_lines"),
         F.sum(_amount()).over(same_day).alias("same_day_amount"),
         F.max(_amount()).over(same_day).alias("same_day_max_amount"),
+    ).drop("_ddr", "_dnull", "_mdr", "_mnull")
+    df = running(df, "smtr_name", {"_bs": _amount()}, ["sup_short_name"])
+    df = running(df, "smtr_name", {"_bk": _amount()}, ["sku_name"])
+    df = running(df, "smtr_name", {"_buyer": _amount(), "_sups": F.when(F.col("_bs.n") == 0, 1), "_skus": F.when(F.col("_bk.n") == 0, 1)})
+    spent = F.greatest(F.coalesce("_buyer.total", F.lit(0.0)), F.lit(1.0))
+    df = df.crossJoin(F.broadcast(mean)).select(
+        "*",
+        F.coalesce("_buyer.mean", "_global_avg_amount").alias("buyer_avg_amount"),
+        F.greatest(F.col("_sups.n"), F.lit(1)).cast("long").alias("buyer_supplier_diversity"),
+        F.greatest(F.col("_skus.n"), F.lit(1)).cast("long").alias("buyer_sku_diversity"),
+        F.least(F.greatest(F.coalesce("_bs.total", F.lit(0.0)) / spent, F.lit(0.0)), F.lit(1.0)).alias("buyer_sup_pair_ratio"),
+        F.col("_bs.n").cast("long").alias("buyer_sup_pair_count"),
     )
-    df = df.crossJoin(F.broadcast(spark_mean))
-    df = df.withColumn("buyer_avg_amount", F.coalesce("_buyer_avg", "_global_avg_amount"))
-    return df.drop("_first_bs", "_first_bk", "_ddr", "_dnull", "_mdr", "_mnull", "_buyer_avg",
-                   "_global_avg_amount")
+    return df.drop("_bs", "_bk", "_buyer", "_sups", "_skus", "_global_avg_amount")
 
 
 # ---------------------------------------------------------------- derived values
@@ -302,9 +280,11 @@ def zero_filled(df: DataFrame, columns=FEATURE_COLUMNS) -> DataFrame:
 
 def product_features(lines: DataFrame, s: Settings = DEFAULT, sparsity: bool = True) -> DataFrame:
     """Line keys, category and product families with fills (no buyer or order family)."""
-    df = with_sku_history(with_category_stats(with_line_keys(lines, s)), s)
+    keyed = with_line_keys(lines, s)
+    df = with_group_stats(keyed)
     if sparsity:
-        df = sku_sparsity_columns(df)
+        df = with_price_spread(df, keyed)
+    df = with_category_history(with_sku_history(by_product(df), s), keyed)
     return with_filled_history(df, s)
 
 

@@ -25,21 +25,28 @@ BLOCK_ROWS = 20_000
 OUT_SCHEMA = "load_seq long, prior_median double"
 
 
-def running_total(rows: DataFrame, key: str, order: list[str], weight: Column, name: str) -> DataFrame:
+def running_total(rows: DataFrame, key: str, order: list[str], weight: Column, name: str, following: str | None = None) -> DataFrame:
     """``rows`` with the sum of ``weight`` over the earlier rows of the same ``key`` (0 for the first).
 
     Rows are range-partitioned by key and order, so a hot key is cut over many tasks; sums within a
-    part and the totals of the parts before it add up. ``order`` must be unique within a key."""
+    part and the totals of the parts before it add up. ``order`` must be unique within a key.
+    ``following`` names the first column of ``order`` if a column ``following`` is to hold its next value."""
     parts = materialize(rows.withColumn("_w", weight).repartitionByRange(key, *order).withColumn(
         "_part", F.spark_partition_id()), "ranges")
     earlier = (Window.unboundedPreceding, -1)
-    totals = parts.groupBy(key, "_part").agg(F.sum("_w").alias("_t")).select(
-        F.col(key).alias("_k"), F.col("_part").alias("_p"),
-        F.coalesce(F.sum("_t").over(Window.partitionBy(key).orderBy("_part").rowsBetween(*earlier)), F.lit(0)).alias("_before"))
+    by_part = Window.partitionBy(key).orderBy("_part")
+    totals = parts.groupBy(key, "_part").agg(F.sum("_w").alias("_t"), F.min(following or "_w").alias("_first")).select(
+        F.col(key).alias("_k"), F.col("_part").alias("_p"), F.lead("_first").over(by_part).alias("_next"),
+        F.coalesce(F.sum("_t").over(by_part.rowsBetween(*earlier)), F.lit(0)).alias("_before"))
     within = F.coalesce(F.sum("_w").over(Window.partitionBy(key, "_part").orderBy(*order).rowsBetween(*earlier)), F.lit(0))
-    return parts.withColumn("_within", within).join(
-        totals, (F.col(key) == F.col("_k")) & (F.col("_part") == F.col("_p"))).withColumn(
-        name, F.col("_before") + F.col("_within")).drop("_w", "_part", "_k", "_p", "_before", "_within")
+    numbered = parts.withColumn("_within", within)
+    if following:
+        numbered = numbered.withColumn("following", F.lead(following).over(Window.partitionBy(key, "_part").orderBy(*order)))
+    found = numbered.join(totals, (F.col(key) == F.col("_k")) & (F.col("_part") == F.col("_p"))).withColumn(
+        name, F.col("_before") + F.col("_within"))
+    if following:
+        found = found.withColumn("following", F.coalesce("following", "_next"))
+    return found.drop("_w", "_part", "_k", "_p", "_before", "_within", "_next")
 
 
 def _middle_values(lines: DataFrame, block_rows: int) -> DataFrame:

@@ -9,16 +9,18 @@ score (maximum), the violated flag (a hit scoring 100) and the ordered list of i
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT, Settings
-from orderlens.operators.common import by_time, days, whole
+from orderlens.operators.common import broadcast_if_small, by_time, days, whole
 from orderlens.operators.features import distinct_count_column
+from orderlens.operators.history import across_borders, part
 from orderlens.operators.series import buyer_monthly_series, sku_monthly_price_series
+from orderlens.session import materialize
 
 
 @dataclass(frozen=True)
@@ -46,20 +48,18 @@ def const(v: float) -> Callable[[Settings], Column]:
 def with_supplier_gap_columns(df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Month-group price extremes per product and whether a cheapest-of-month line is within ±N days.
 
-    Runs in the product partitioning (all windows are keyed by sku_name first)."""
-    g = whole("sku_name", "submit_month")
+    Runs in the product partitioning (all windows are keyed by the product first)."""
+    keys = part(df, "sku_name")
+    month = [*keys, "submit_month"]
+    g = whole(*month)
     price = c("tax_price")
     df = df.withColumn("_g_min", F.min(price).over(g)).withColumn("_g_max", F.max(price).over(g))
     df = df.withColumn("_low", (F.col("sku_name").isNotNull() & (price == c("_g_min"))).cast("int"))
-    dr, _ = distinct_count_column(["sku_name", "submit_month"], "sup_short_name")
+    dr, _ = distinct_count_column(month, "sup_short_name")
     df = df.withColumn("_sup_dr", dr)
-    near = by_time("sku_name").rangeBetween(-days(s.p1_overlap_days), days(s.p1_overlap_days))
-    df = df.select(
-        "*",
-        F.max("_sup_dr").over(g).alias("_g_sups"),
-        F.sum("_low").over(g).alias("_g_lows"),
-        F.max("_low").over(near).alias("_low_near"),
-    )
+    df = df.select("*", F.max("_sup_dr").over(g).alias("_g_sups"), F.sum("_low").over(g).alias("_g_lows"))
+    near = by_time(*keys).rangeBetween(-days(s.p1_overlap_days), days(s.p1_overlap_days))
+    df = across_borders(df, "sku_name", s.p1_overlap_days, lambda x: x.withColumn("_low_near", F.max("_low").over(near)))
     qualifies = ((c("_g_sups") >= 2) & (c("_g_min") > 0) & (c("_g_lows") >= 2)
                  & (c("_g_max") > s.p1_gap_ratio * c("_g_min")))
     hit = F.col("sku_name").isNotNull() & qualifies & (price == c("_g_max")) & (c("_low_near") == 1)
@@ -71,9 +71,9 @@ S2_KEY = ["smtr_name", "sup_short_name", "sku_name", "proj_group", "address_norm
 S6_KEY = ["smtr_name", "sku_name", "address_norm", "proj_group", "consigner_name"]
 
 
-def cross_day_trigger(s: Settings = DEFAULT) -> Column:
+def cross_day_trigger(s: Settings = DEFAULT, extra: Sequence[str] = ()) -> Column:
     """Whether a line and those of its key in the week before it exceed the threshold that it stays below."""
-    back = by_time(*S2_KEY).rangeBetween(-days(s.split_window_days), 0)
+    back = by_time(*S2_KEY, *extra).rangeBetween(-days(s.split_window_days), 0)
     trigger = ((F.count(F.lit(1)).over(back) >= 2) & (F.sum("sub_ttl").over(back) > c("split_threshold"))
                & (c("sub_ttl") < c("split_threshold")))
     return F.coalesce(trigger, F.lit(False))
@@ -82,18 +82,20 @@ def cross_day_trigger(s: Settings = DEFAULT) -> Column:
 def with_split_window_columns(df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Cross-day and frequency windows; every key starts with the buyer, so they run in the
     buyer partitioning without another shuffle."""
-    fwd = by_time(*S2_KEY).rangeBetween(0, days(s.split_window_days))
-    df = df.withColumn("_s2_trigger", cross_day_trigger(s).cast("int"))
-    df = df.withColumn("s2_hit", F.max("_s2_trigger").over(fwd) == 1)
-    short = days(s.freq_short_days)
-    long_ = days(s.freq_long_days)
-    near7 = by_time(*S6_KEY).rangeBetween(-short, short)
-    back14 = by_time(*S6_KEY).rangeBetween(-long_, 0)
-    fwd14 = by_time(*S6_KEY).rangeBetween(0, long_)
-    df = df.withColumn("s6_short_hit", F.count(F.lit(1)).over(near7) >= 2)
-    df = df.withColumn("_c14", (F.count(F.lit(1)).over(back14) >= 3).cast("int"))
-    df = df.withColumn("s6_long_hit", F.max("_c14").over(fwd14) == 1)
-    return df.drop("_s2_trigger", "_c14")
+    month = part(df, "smtr_name")[1:]
+    week = by_time(*S2_KEY, *month).rangeBetween(0, days(s.split_window_days))
+    places = by_time(*S6_KEY, *month)
+    short, long_ = days(s.freq_short_days), days(s.freq_long_days)
+
+    def add(lines: DataFrame) -> DataFrame:
+        lines = lines.withColumn("_s2_trigger", cross_day_trigger(s, month).cast("int"))
+        lines = lines.withColumn("s2_hit", F.max("_s2_trigger").over(week) == 1)
+        lines = lines.withColumn("s6_short_hit", F.count(F.lit(1)).over(places.rangeBetween(-short, short)) >= 2)
+        lines = lines.withColumn("_c14", (F.count(F.lit(1)).over(places.rangeBetween(-long_, 0)) >= 3).cast("int"))
+        return lines.withColumn("s6_long_hit", F.max("_c14").over(places.rangeBetween(0, long_)) == 1)
+
+    reach = max(s.split_window_days, s.freq_short_days, s.freq_long_days)
+    return across_borders(df, "smtr_name", reach, add).drop("_s2_trigger", "_c14")
 
 
 def with_period_jump_columns(df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
@@ -106,6 +108,7 @@ def with_period_jump_columns(df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     sm = sku_monthly_price_series(lines)
     sm = sm.select("sku_id", F.col("month").alias("submit_month"),
                    F.coalesce(c("change") > s.t2_change, F.lit(False)).alias("t2_hit"))
+    bm, sm = (broadcast_if_small(materialize(months, "monthly-jumps")) for months in (bm, sm))
     out = df.join(bm, ["smtr_name", "submit_month"], "left").join(sm, ["sku_id", "submit_month"], "left")
     return out.fillna(False, subset=["t1_hit", "t2_hit"])
 

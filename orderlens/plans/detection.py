@@ -23,19 +23,17 @@ from orderlens.session import materialize
 
 def build_features(lines: DataFrame, s: Settings = DEFAULT, stage: bool = True) -> DataFrame:
     """Full feature table plus the group-context columns the rules read, in shuffle order:
-    category, product (with month-group and fall-back windows), order, buyer (with the
-    split windows), then period jumps.
+    whole groups, product (with month-group and fall-back windows), category, order, buyer
+    (with the split windows), then period jumps.
 
     With ``stage`` the product-family result is written to the shared folder before the
     order and buyer families run: the two halves are planned separately (dozens of window
     expressions in one plan make analysis slower than execution on small inputs), and a
     lost executor re-reads stored files instead of recomputing the product windows."""
-    df = feat.with_line_keys(lines, s)
-    df = feat.with_category_stats(df)
-    df = feat.with_sku_history(df, s)
-    df = feat.sku_sparsity_columns(df)
-    df = with_supplier_gap_columns(df, s)
-    df = with_fallback_keep(df, s)
+    keyed = feat.with_line_keys(lines, s)
+    df = feat.by_product(feat.with_price_spread(feat.with_group_stats(keyed), keyed))
+    df = with_fallback_keep(with_supplier_gap_columns(df, s), s)
+    df = feat.with_category_history(feat.with_sku_history(df, s), keyed)
     df = feat.with_filled_history(df, s)
     df = feat.zero_filled(df)
     if stage:

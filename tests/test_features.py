@@ -4,11 +4,15 @@ of earlier prices when a group spans many blocks."""
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import brute
-from conftest import close
+from conftest import close, rows_by_key
 from orderlens import jobs
+from orderlens.config import DEFAULT
 from orderlens.operators.median import prior_median
+from orderlens.plans.detection import build_features
+from orderlens.session import materialize
 
 
 def test_prior_median_across_blocks(spark):
@@ -47,3 +51,25 @@ def test_product_history_odd_rows(spark, odd):
             assert close(qty[seq][c], w[c]), (seq, c)
         assert counts[seq]["purchase_count"] == w["purchase_count"]
         assert counts[seq]["supplier_count"] == w["supplier_count"]
+
+
+def test_large_groups_cut_by_month_give_the_same_features(spark, tiny):
+    """One product, buyer and category each hold a third of the lines and are cut into months."""
+    lines = jobs.clean_order_lines(spark, tiny)
+    raw = spark.read.parquet(f"{tiny}/order_lines.parquet")
+    lines = lines.select("load_seq", "submit_time", "tax_price", "pur_qty", "sub_ttl").join(
+        raw.drop("submit_time", "tax_price", "pur_qty", "sub_ttl"), "load_seq")
+    third = F.col("load_seq") % 3 == 0
+    for i, key in enumerate(("sku_name", "smtr_name", "four_cat_name")):
+        lines = lines.withColumn(key, F.when(third, "hot" if i else None).otherwise(F.col(key)))
+    # Few prices and close times, so that runs of equal prices and time windows reach over the borders of months.
+    lines = lines.withColumn("tax_price", F.when(third, F.lit(5.0) + (F.col("load_seq") % 41 == 0).cast("int")).otherwise(F.col("tax_price")))
+    lines = materialize(lines, "third")
+    whole, cut = (build_features(lines, DEFAULT.with_(slice_lines=n)) for n in (10**6, 200))
+    assert {"sku_slice", "buyer_slice", "category_slice"} == set(cut.columns) - set(whole.columns)
+    want, got = rows_by_key(whole), rows_by_key(cut)
+    assert set(want) == set(got) and max(r["price_run_rank"] for r in want.values()) > 30
+    for seq, row in want.items():
+        for name, value in row.items():
+            same = close(value, got[seq][name], 1e-9) if isinstance(value, float) else value == got[seq][name]
+            assert same, (seq, name, value, got[seq][name])
