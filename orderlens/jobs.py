@@ -25,7 +25,7 @@ from orderlens.operators.density import price_density_flags as price_kde
 from orderlens.operators.density import qty_density_flags as qty_kde
 from orderlens.operators.detectors import change_points as find_change_points
 from orderlens.operators.detectors import qty_cluster_outliers as cluster_outliers
-from orderlens.operators.detectors import trend_band, with_fallback_keep
+from orderlens.operators.detectors import level_changes, trend_band, with_fallback_keep
 from orderlens.operators.fusion import category_summary as summarize_categories
 from orderlens.operators.fusion import fuse
 from orderlens.operators.graph import GRAPH_DIMS, communities, graph_nodes, keyed, node_scores, pagerank
@@ -36,6 +36,7 @@ from orderlens.operators.median import prior_price_medians
 from orderlens.operators.series import buyer_monthly_series as buyer_series
 from orderlens.operators.series import sku_monthly_price_series as sku_series
 from orderlens.operators.series import supplier_weekly_series as supplier_series
+from orderlens.operators.offers import cheaper_offers
 from orderlens.operators.whitelist import apply_whitelist as mark_whitelisted
 from orderlens.operators.whitelist import resolve_whitelist
 from orderlens.operators.whitelist import whitelist_exposure as exposure
@@ -369,6 +370,14 @@ def price_density_flags(spark, data_dir):
     return price_kde(df, "price_rule_score", S).filter(F.col("score") >= 100)
 
 
+def cheaper_offer_evidence(spark, data_dir):
+    """Per price alarm (price rules and price density), the cheapest offer of another supplier around that time."""
+    df = materialize(rl.merge_rules(rl.with_supplier_gap_columns(_product(spark, data_dir), S), rl.PRICE_RULES, S), "price-rules")
+    dense = price_kde(df, "price_rule_score", S).filter(F.col("score") >= 100)
+    alarms = df.where(F.size("price_reasons") > 0).select("load_seq").union(dense.select("load_seq")).distinct()
+    return cheaper_offers(df, materialize(alarms, "price-alarms"))
+
+
 def qty_cluster_outliers(spark, data_dir):
     return cluster_outliers(_clean(spark, data_dir), S)
 
@@ -395,6 +404,11 @@ def change_points(spark, data_dir):
     return find_change_points(_clean(spark, data_dir), S)
 
 
+def change_points_steps(spark, data_dir):
+    """Months in which a stored monthly series changes its level."""
+    return level_changes(read_table(spark, data_dir, "monthly_counts"), S.cp_penalty_buyer)
+
+
 # ---------------------------------------------------------------- graph
 
 def _graph_inputs(spark, data_dir):
@@ -509,6 +523,10 @@ def quantity_hit_counts(spark, data_dir):
     return runs.quantity_hit_counts(runs.quantity_only_run(spark, data_dir))
 
 
+def quantity_labelled_lines(spark, data_dir):
+    return runs.quantity_labelled_lines(spark, data_dir)
+
+
 def category_detection_run(spark, data_dir):
     return runs.category_detection_run(spark, data_dir)
 

@@ -173,3 +173,23 @@ def change_points(lines: DataFrame, s: Settings = DEFAULT) -> DataFrame:
         hit = hit.select("load_seq", F.lit(source).alias("source"), cps["period"].alias("period"), "score")
         out = hit if out is None else out.unionByName(hit)
     return out
+
+
+def level_changes(counts: DataFrame, penalty: float = DEFAULT.cp_penalty_buyer) -> DataFrame:
+    """The months in which series of monthly ``lines`` change their level, with the mean ``before`` and ``after``.
+
+    ``counts`` holds ``series_id``, ``month`` and ``lines``. Missing months are skipped; series with fewer than
+    5 months have no change. Returns one row per change: ``series_id, month, before, after``."""
+    points = counts.groupBy("series_id").agg(F.sort_array(F.collect_list(F.struct("month", "lines"))).alias("points")).where(F.size("points") >= 5)
+
+    def run(batches):
+        for batch in batches:
+            found = []
+            for series, rows in zip(batch["series_id"], batch["points"], strict=True):
+                values = np.array([r["lines"] for r in rows], dtype=float)
+                starts = best_split(values, penalty)
+                means = [float(part.mean()) for part in np.split(values, starts)]
+                found += [(series, rows[at]["month"], *pair) for at, pair in zip(starts, zip(means, means[1:]), strict=True)]
+            yield pd.DataFrame(found, columns=["series_id", "month", "before", "after"]).astype({"series_id": "int64", "before": float, "after": float})
+
+    return points.mapInPandas(run, "series_id long, month string, before double, after double")

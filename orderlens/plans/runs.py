@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT, Settings
@@ -17,7 +19,9 @@ from orderlens.operators.common import broadcast_if_small
 from orderlens.operators.clean import clean_lines
 from orderlens.operators.fusion import ANOMALOUS, NORMAL, category_summary, fuse
 from orderlens.operators.graph import GRAPH_DIMS, graph_boosts
-from orderlens.operators.rules import (with_period_jump_columns, with_split_window_columns,
+from orderlens.operators.density import qty_density_flags
+from orderlens.operators.features import product_features, zero_filled
+from orderlens.operators.rules import (QTY_RULES, merge_rules, with_period_jump_columns, with_split_window_columns,
                                        with_supplier_gap_columns)
 from orderlens.operators.detectors import with_fallback_keep
 from orderlens.operators.whitelist import apply_whitelist, resolve_whitelist
@@ -91,29 +95,44 @@ def complete_flow_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(os.path.join(out_dir, "lines"))
 
 
-def quantity_only_run(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
-    """Quantity rules and the quantity density detector only; whitelisted lines score 0;
-    ``qty_label`` marks lines scoring at least 90, ``hit_sources`` says which source fired."""
-    from orderlens.operators.density import qty_density_flags
-    from orderlens.operators.rules import QTY_RULES, merge_rules
-    from orderlens.operators.features import product_features, zero_filled
+def _quantity_scores(spark: SparkSession, data_dir: str, s: Settings) -> DataFrame:
+    """Cleaned lines with ``qty_score`` and ``hit_sources`` (Q1, Q3, KDE) of the quantity rules and the
+    quantity density detector alone. Whitelisted lines count in all statistics, but score 0."""
     raw, entries = _load(spark, data_dir)
-    feats = zero_filled(product_features(clean_lines(raw, s), s, sparsity=False))
+    feats = materialize(zero_filled(product_features(materialize(clean_lines(raw, s), "clean"), s, sparsity=False)), "features")
     df = merge_rules(feats, QTY_RULES, s).withColumnRenamed("qty_rule_score", "qty_score")
     kde = qty_density_flags(df, s).filter(F.col("score") >= 100).select("load_seq", F.lit(True).alias("kde"))
-    df = df.join(kde, "load_seq", "left").fillna(False, subset=["kde"])
-    df = df.withColumn("qty_score", F.when(F.col("kde"), 100.0).otherwise(F.col("qty_score")))
-    df = df.withColumn("qty_reasons", F.when(F.col("kde"), F.array_append("qty_reasons", F.lit("KDE")))
-                       .otherwise(F.col("qty_reasons")))
-    df = apply_whitelist(df, resolve_whitelist(entries), s)
-    listed = F.col("is_whitelisted") == 1
-    df = df.withColumn("qty_score", F.when(listed, 0.0).otherwise(F.col("qty_score")))
-    df = df.withColumn("hit_sources", F.when(listed, F.array().cast("array<string>")).otherwise(F.col("qty_reasons")))
-    df = df.withColumn("qty_label", (F.col("qty_score") >= 90).cast("int"))
+    df = apply_whitelist(df.join(kde, "load_seq", "left"), resolve_whitelist(entries), s)
+    listed, dense = F.col("is_whitelisted") == 1, F.coalesce("kde", F.lit(False))
+    sources = F.when(dense, F.array_append("qty_reasons", F.lit("KDE"))).otherwise(F.col("qty_reasons"))
+    return df.withColumn("qty_score", F.when(listed, 0.0).when(dense, 100.0).otherwise(F.col("qty_score"))).withColumn(
+        "hit_sources", F.when(listed, F.array().cast("array<string>")).otherwise(sources))
+
+
+def quantity_only_run(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """Quantity rules and the quantity density detector only; whitelisted lines score 0;
+    ``qty_label`` marks lines scoring at least 90, ``hit_sources`` says which source fired."""
+    df = _quantity_scores(spark, data_dir, s).withColumn("qty_label", (F.col("qty_score") >= s.verdict_threshold).cast("int"))
     return df.select(*[c for c in OUTPUT_COLUMNS if c in df.columns], "qty_score", "qty_label", "hit_sources",
                      "whitelist_reason")
 
 
+# Columns of the quantity-only run's output, in order.
+QUANTITY_COLUMNS = ("load_seq", "order_id", "order_no", "ord_item_id", "submit_time", "smtr_name", "thd_dept_short_name",
+                    "sup_short_name", "sku_name", "four_cat_name", "material_type_name", "consigner_name", "proj_name",
+                    "tax_price", "pur_qty", "sub_ttl", "qty_score", "qty_sources", "qty_label", "whitelist_reason")
+
+
+def quantity_labelled_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None, s: Settings = DEFAULT) -> DataFrame:
+    """The quantity-only run as a written table: every cleaned line, normal ones too, with its score, the
+    sources that flagged it (as ``Q1+KDE``), its label and its exemption. Returns the table as read back."""
+    out_dir = out_dir or new_table_path(spark, "quantity_run")
+    df = _quantity_scores(spark, data_dir, s).withColumn("qty_sources", F.array_join("hit_sources", "+")).withColumn(
+        "qty_label", F.when(F.col("qty_score") >= s.verdict_threshold, ANOMALOUS).otherwise(NORMAL))
+    df.select(*QUANTITY_COLUMNS).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def quantity_hit_counts(labelled: DataFrame) -> DataFrame:
     """Lines per combination of the sources that flagged them (rules Q1 and Q3, density), and their
     share of all lines. Whitelisted lines have no source."""
@@ -198,8 +217,12 @@ def category_line_alarms(spark: SparkSession, data_dir: str, s: Settings = DEFAU
     in fixed columns, so that runs can be compared line by line. Whitelisted lines keep their scores."""
     raw, entries = _load(spark, data_dir)
     slices = _sliced_features(spark, data_dir, raw, s)
-    lines = alarms(slices.restore(rule_and_density_scores(slices.features, s)), s)
-    lines = apply_whitelist(lines, resolve_whitelist(entries), s)
+    return _line_verdicts(slices.restore(rule_and_density_scores(slices.features, s)), resolve_whitelist(entries), s)
+
+
+def _line_verdicts(scored: DataFrame, whitelist: DataFrame, s: Settings) -> DataFrame:
+    """The fixed columns of ``category_line_alarms`` for scored lines that carry their ``request_seq``."""
+    lines = apply_whitelist(alarms(scored, s), whitelist, s)
     verdict = F.when((F.col("is_whitelisted") == 0) & (F.col("alarm") == 1), ANOMALOUS).otherwise(NORMAL)
     return lines.select("request_seq", "load_seq", "four_cat_name", F.col("is_whitelisted").alias("whitelisted"),
                         "price_score", "qty_score", "split_score", "violated", "alarm", verdict.alias("verdict"))
@@ -222,19 +245,51 @@ def alarm_changes(raw: DataFrame, previous_run: dt.datetime, s: Settings = DEFAU
         "load_seq", F.when(F.col("now"), "new").otherwise("cleared").alias("change"), "read_before")
 
 
+def run_categories_apart(spark: SparkSession, data_dir: str, requests: DataFrame, out_dir: str | None = None,
+                         at_once: int = 4, s: Settings = DEFAULT) -> DataFrame:
+    """Detection for each of the ``requests`` (``request_seq``, ``requested_name``, ``keyword``) on its own.
+
+    Features are built once on all lines. Then every request is a run of its own, a few ``at_once``, that
+    writes its lines (as ``category_line_alarms``) to ``request_seq=<n>`` in ``out_dir``. A run that ends in an
+    error leaves the others alone. Returns one row per request: ``outcome`` ('done', 'empty' if it matches no
+    category, 'failed'), the ``lines`` written and the ``alarms`` among them that no exemption covers, the
+    ``seconds`` that this request took, and the ``error``, if any. Requests are a short list, kept on the driver."""
+    out_dir = out_dir or new_table_path(spark, "category_runs")
+    raw, entries = _load(spark, data_dir)
+    clean = materialize(clean_lines(raw, s), "clean")
+    features = materialize(build_features(clean, s), "features")
+    categories = materialize(clean.select("four_cat_name").distinct(), "categories")
+    whitelist = materialize(resolve_whitelist(entries), "whitelist")
+    columns = "request_seq long, requested_name string, keyword string"
+
+    def detect(request: Row) -> tuple[str, int, int]:
+        found = match_categories(spark.createDataFrame([request], columns), categories).select("four_cat_name").distinct().collect()
+        if not found:
+            re.compile(request.keyword or request.requested_name)  # a wrong pattern matches nothing, but is an error
+            return "empty", 0, 0
+        lines = features.where(F.col("four_cat_name").isin([r.four_cat_name for r in found]))
+        scored = rule_and_density_scores(materialize(_slice_rules(lines, s), "category_lines"), s)
+        path = os.path.join(out_dir, f"request_seq={request.request_seq}")
+        _line_verdicts(scored.withColumn("request_seq", F.lit(request.request_seq)), whitelist, s).drop("request_seq").write.parquet(path)
+        written = spark.read.parquet(path).agg(F.count("*"), F.count_if((F.col("alarm") == 1) & (F.col("whitelisted") == 0))).first()
+        return "done", *written
+
+    def timed(request: Row) -> tuple:
+        started, error = time.monotonic(), None
+        try:
+            result = detect(request)
+        except Exception as problem:  # whatever it is, it must not stop the other requests
+            result, error = ("failed", 0, 0), f"{type(problem).__name__}: {problem}"
+        return request.request_seq, request.requested_name, *result, round(time.monotonic() - started, 3), error
+
+    asked = requests.select("request_seq", "requested_name", "keyword").orderBy("request_seq").collect()
+    with ThreadPoolExecutor(at_once) as pool:
+        outcomes = list(pool.map(timed, asked))
+    return spark.createDataFrame(outcomes, "request_seq long, requested_name string, outcome string, lines long, alarms long, "
+                                           "seconds double, error string")
+
+
 def scheduled_category_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            s: Settings = DEFAULT) -> DataFrame:
-    """The category run over the stored request list. Returns one row per request: its name,
-    labelled and anomalous line counts, and the elapsed seconds of the run (all requests are
-    scored together, so they share one elapsed time)."""
-    out_dir = out_dir or new_table_path(spark, "scheduled_run")
-    started = time.time()
-    lines = category_detection_run(spark, data_dir, out_dir, s)
-    counts = materialize(lines.groupBy("request_seq").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum((F.col("risk_level") == "异常").cast("long")).alias("anomalous")),
-        "scheduled_counts")
-    elapsed = round(time.time() - started, 3)
-    requests = read_category_requests(spark, data_dir)
-    return requests.join(counts, "request_seq", "left").select(
-        "request_seq", "requested_name", F.coalesce("lines", F.lit(0)).alias("lines"),
-        F.coalesce("anomalous", F.lit(0)).alias("anomalous"), F.lit(elapsed).alias("seconds"))
+    """A run of its own for every request of the stored list; returns their outcomes, counts and times."""
+    return run_categories_apart(spark, data_dir, read_category_requests(spark, data_dir), out_dir, s=s)
