@@ -6,13 +6,13 @@ that those with the longest common prefix stand together. A region is a run of d
 a prefix. Three passes find the links: every document is compared with the first one of its region,
 then with the one that is like most others there, and at last with all documents of the region that
 are still in other groups. The first two only spare the last one work. Every link is confirmed on
-the full sets of shingles.
+the full sets of shingles, in the last pass within the region itself.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
@@ -143,23 +143,24 @@ def agreement(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return out
 
 
-def open_pairs(sketches: DataFrame, groups: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Pairs (a, b) of documents in different groups that share a region of a tree and, by their
-    marks, may be similar enough: ``every`` one, or for each document only the one with the most
-    such partners."""
+def region_pieces(sketches: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents of all regions that hold several groups, cut into pieces so that each two meet in one.
+
+    ``regions`` are a document's regions in all trees; ``tree`` is the place of this one among them."""
     rows = sketches.join(small(groups), F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("group"), "marks",
-        F.explode(F.expr(
-            f"transform(sequence(0, {TREES - 1}), t -> xxhash64(t, substring(signature, t * {4 * DEPTH} + 1, {4 * LEAST_DEPTH})))"
-        )).alias("region"),
-    )
+        F.expr(f"transform(sequence(0, {TREES - 1}), t -> xxhash64(t, substring(signature, t * {4 * DEPTH} + 1, {4 * LEAST_DEPTH})))").alias("regions"),
+    ).select("*", F.posexplode("regions").alias("tree", "region"))
     mixed = rows.groupBy("region").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     mixed = materialize(mixed.select("region", F.ceil(F.sqrt(F.col("n") / PIECE)).cast("int").alias("parts")), "regions")
-    # Each two parts of a region meet in one piece.
-    pieces = rows.join(small(mixed), "region").withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)")).select(
-        "region", "part", "doc_id", "group", "marks", F.explode(F.expr("sequence(0, parts - 1)")).alias("other")
-    ).select(F.xxhash64("region", F.least("part", "other"), F.greatest("part", "other")).alias("piece"), "part", "doc_id", "group", "marks")
-    least, likely = least_agreement(percent), len(HASH_FACTORS) * percent // 100
+    dealt = rows.join(small(mixed), "region").withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)"))
+    piece = F.xxhash64("region", F.least("part", "other"), F.greatest("part", "other"))
+    return dealt.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).select(
+        piece.alias("piece"), "part", "doc_id", "group", "marks", "regions", "tree")
+
+
+def by_piece(pieces: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch | pa.Table], schema: str | T.StructType) -> DataFrame:
+    """``compare`` for each whole piece, one after the other."""
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held, last = [], None
@@ -175,25 +176,93 @@ def open_pairs(sketches: DataFrame, groups: DataFrame, percent: int, every: bool
         if held:
             yield pa.Table.from_batches(held)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole(batches):
-            part, ids, group = (table.column(c).to_numpy() for c in ("part", "doc_id", "group"))
-            marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(len(ids), -1)
-            x = part == part[0]
-            y = x if x.all() else ~x
-            equal = agreement(marks[x], marks[y])
-            equal[group[x][:, None] == group[y]] = 0
-            near = equal >= max(1, least)
-            if every:
-                a, b = np.nonzero(near)
-            else:
-                rows, columns = (np.argsort(-(equal >= likely).sum(axis=axis), kind="stable") for axis in (1, 0))
-                a, b = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-                a, b = np.r_[a, rows[near[rows].argmax(axis=0)[b]]], np.r_[columns[near[:, columns].argmax(axis=1)[a]], b]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[x][a]), pa.array(ids[y][b])], names=["a", "b"])
-
-    order = ["piece", "part", "doc_id"]
-    return distinct_pairs(pieces.repartition("piece").sortWithinPartitions(*order).mapInArrow(compare, "a long, b long"))
+            found = compare(table)
+            yield from found.to_batches() if isinstance(found, pa.Table) else [found]
+
+    return pieces.repartition("piece").sortWithinPartitions("piece", "part", "doc_id").mapInArrow(run, schema)
+
+
+def open_in_piece(table: pa.Table, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which rows of a piece form its two sides, and how many marks each two of them share.
+
+    Pairs of one group, or with fewer than ``least`` common marks, count 0."""
+    part, group = table.column("part").to_numpy(), table.column("group").to_numpy()
+    marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(len(part), -1)
+    x = np.flatnonzero(part == part[0])
+    y = x if len(x) == len(part) else np.flatnonzero(part != part[0])
+    equal = agreement(marks[x], marks[y])
+    equal[(group[x][:, None] == group[y]) | (equal < max(1, least))] = 0
+    return x, y, equal
+
+
+def likely_pairs(pieces: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b): each document with that one of its possible partners that has the most such partners."""
+    least, likely = least_agreement(percent), len(HASH_FACTORS) * percent // 100
+
+    def compare(table: pa.Table) -> pa.RecordBatch:
+        ids = table.column("doc_id").to_numpy()
+        x, y, equal = open_in_piece(table, least)
+        near = equal > 0
+        rows, columns = (np.argsort(-(equal >= likely).sum(axis=axis), kind="stable") for axis in (1, 0))
+        a, b = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        a, b = np.r_[a, rows[near[rows].argmax(axis=0)[b]]], np.r_[columns[near[:, columns].argmax(axis=1)[a]], b]
+        return pa.RecordBatch.from_arrays([pa.array(ids[x[a]]), pa.array(ids[y[b]])], names=["a", "b"])
+
+    return distinct_pairs(by_piece(pieces, compare, "a long, b long"))
+
+
+def remaining_links(pieces: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between groups: all pairs that are still open are compared on their full sets.
+
+    That happens within the pieces, and each pair is compared in one of them only. What leaves a piece
+    is one link for each two groups that it joins, so the rows don't grow with the number of pairs."""
+    least = least_agreement(percent)
+
+    def pairs(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Open pairs of rows that share no earlier tree's region."""
+        x, y, equal = open_in_piece(table, least)
+        a, b = (side[i] for side, i in zip((x, y), np.nonzero(equal), strict=True))
+        regions = table.column("regions").combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        first = np.concatenate([(regions[a[i : i + 10_000]] == regions[b[i : i + 10_000]]).argmax(axis=1) for i in range(0, len(a), 10_000)] or [a])
+        own = first == table.column("tree").to_numpy()[a]
+        return a[own], b[own]
+
+    def concerned(table: pa.Table) -> pa.Table:
+        return table.take(pa.array(np.unique(np.concatenate(pairs(table)))))
+
+    def compare(table: pa.Table) -> pa.RecordBatch:
+        ids, group = table.column("doc_id").to_numpy(), table.column("group").to_numpy().copy()
+        sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
+        sizes, links = np.array(list(map(len, sets))), []
+        a, b = pairs(table)
+        order = np.argsort(a, kind="stable")
+        rows, starts = np.unique(a[order], return_index=True)
+        for row, others in zip(rows, np.split(b[order], starts[1:]), strict=True):
+            others = others[group[others] != group[row]]
+            if len(others) == 0 or sizes[row] == 0:
+                continue
+            values = np.concatenate([sets[i] for i in others])
+            place = np.minimum(np.searchsorted(sets[row], values), sizes[row] - 1)
+            common = np.add.reduceat(sets[row][place] == values, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+            similar = others[100 * common >= percent * (sizes[row] + sizes[others] - common)]
+            joined, one_each = np.unique(group[similar], return_index=True)
+            links += [(ids[row], ids[i]) for i in similar[one_each]]
+            group[np.isin(group, joined)] = group[row]
+        return pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    left = materialize(by_piece(pieces, concerned, pieces.schema), "open-documents")
+    if left.isEmpty():
+        return left.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
+
+    def make():
+        return lambda texts: [pa.array([shingles(t).tobytes() for t in texts], pa.binary())]
+
+    texts = docs.join(small(left.select("doc_id").distinct()), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = materialize(add_columns(texts, "text", [T.StructField("shingles", T.BinaryType())], make).drop("text"), "open-sets")
+    return distinct_pairs(by_piece(left.join(sets, "doc_id").select("piece", *[c for c in left.columns if c != "piece"], "shingles"),
+                                   compare, "a long, b long"))
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -238,13 +307,12 @@ def group_near_duplicates(df: DataFrame, percent: int = 80, text: str = "text")
         rows.where("doc_id = same and set is not null").select("doc_id", "signature", "marks").dropDuplicates(["doc_id"]), "different"
     )
     groups = components(materialize(confirm(materialize(first_pairs(different), "pairs"), docs, percent), "confirmed"))
-    for every in (False, True):
-        pairs = materialize(open_pairs(different, groups, percent, every), "pairs")
-        if pairs.isEmpty():
-            break
-        more = materialize(confirm(pairs, docs, percent), "confirmed")
-        if not more.isEmpty():
-            groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    for last in (False, True):
+        pieces = region_pieces(different, groups)
+        links = remaining_links(pieces, docs, percent) if last else confirm(materialize(likely_pairs(pieces, percent), "pairs"), docs, percent)
+        links = materialize(links, "confirmed")
+        if not links.isEmpty():
+            groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
     found = rows.select("doc_id", "n_shingles", "same").join(small(groups), F.col("same") == F.col("node"), "left")
     return found.select(
         "doc_id", "n_shingles", F.coalesce("component", "same").alias("component_id"),
