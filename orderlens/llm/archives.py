@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.common import small
 
-# URL, IP address and date come first in both versions, the length last.
+# URL, IP address and date come first in both versions, the length last. A type may have parameters.
 _arc_line = re.compile(
-    rb"(?P<url>[^\s]+) (?P<ip>[0-9A-Fa-f.:]+) (?P<date>\d{8,14}) (?P<type>[^\s]+)"
+    rb"(?P<url>[^\s]+) (?P<ip>[0-9A-Fa-f.:]+) (?P<date>\d{8,14}) (?P<type>[^\s;]+(?:; ?[^\s;]+)*)"
     rb"(?P<version_2> (?P<status>\S+) (?P<checksum>\S+) (?P<location>\S+) (?P<offset>\S+) (?P<file>\S+))? (?P<length>\d+)\r?\n"
 )
 

@@ -49,14 +49,34 @@ def item_sketches(items: DataFrame, percent: int) -> DataFrame:
     ).distinct()
 
 
+def _runs(text: Column, length: Column) -> Column:
+    """Each distinct run of ``length`` words of a text, spelt out."""
+    return let(words_of(text), lambda ws: F.when(F.size(ws) >= length, F.array_distinct(
+        F.transform(F.sequence(F.lit(0), F.size(ws) - length), lambda i: F.array_join(F.slice(ws, i + 1, length), " "))
+    )))
+
+
+def find_short_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """As ``find_items``, for items of one to four words: their words must stand together in the document."""
+    sized = items.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words").between(1, SHINGLE_WORDS - 1))
+    short = materialize(sized.select("item_id", F.size("words").alias("length"), F.array_join("words", " ").alias("run")), "short-items")
+    lengths = [r.length for r in short.select("length").distinct().collect()]  # four at most
+    looked_up = docs.select("doc_id", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("length"), "text").select(
+        "doc_id", F.explode(_runs(F.col("text"), F.col("length"))).alias("run"))
+    found = looked_up.join(small(short.select("item_id", "run")), "run").where("doc_id is not null and item_id is not null")
+    one = F.lit(1).cast("long")
+    return found.select("doc_id", "item_id", one.alias("n_shared"), one.alias("n_shingles"), F.lit(1.0).alias("containment")).distinct()
+
+
 def find_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFrame:
     """Pairs of a document (``doc_id``, ``text``) and an item (``item_id``, ``text``) it holds.
 
     A document holds an item if it has at least ``percent`` hundredths of the item's distinct
     five-word shingles, anywhere in the text; case and punctuation don't count. Returns
     ``doc_id``, ``item_id``, ``n_shared``, ``n_shingles`` (of the item) and ``containment``.
-    Texts that are null or have fewer than five words hold nothing and are found nowhere. Rows
-    without an id are left out; rows that share an id count as one document or item."""
+    An item of fewer than five words counts as one shingle. Texts that are null or have no words hold
+    nothing and are found nowhere. Rows without an id are left out; rows that share an id count as one
+    document or item."""
     docs, items = docs.select("doc_id", "text"), items.select("item_id", "text").dropna().distinct()
     looked_up = docs.select("doc_id", F.explode(_shingles(F.col("text"), _hash)).alias("hash"))
     hits = looked_up.join(small(item_sketches(items, percent)), "hash")
@@ -67,12 +87,13 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFram
     sizes = wanted.groupBy("item_id").agg(F.count("*").alias("n_shingles"))
     suspects = docs.join(small(pairs.select("doc_id").distinct()), "doc_id", "left_semi")
     shared = suspects.select("doc_id", F.explode(_shingles(F.col("text"), _spelt)).alias("shingle")).join(small(wanted), "shingle")
-    return (
+    found = (
         shared.groupBy("doc_id", "item_id").agg(F.count_distinct("shingle").alias("n_shared"))
         .join(small(sizes), "item_id").where(F.col("n_shared") * 100 >= F.col("n_shingles") * percent)
         .join(pairs, ["doc_id", "item_id"], "left_semi")
         .select("doc_id", "item_id", "n_shared", "n_shingles", (F.col("n_shared") / F.col("n_shingles")).alias("containment"))
     )
+    return found.union(find_short_items(docs, items))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

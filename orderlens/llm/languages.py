@@ -7,21 +7,21 @@ off from 5 characters to single letters.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.llm.common import add_columns, read_documents
 
-# A word is a run of letters.
-letters = re.compile(r"[^\W\d_]+").findall
+# A word starts with a letter; marks such as vowel signs belong to it, numerals don't.
+letters = regex.compile(r"\p{L}[\p{L}\p{M}]*").findall
 
 LONGEST_GRAM = 5
 

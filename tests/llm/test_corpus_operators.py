@@ -118,7 +118,7 @@ def test_benchmark_items_are_found_inside_long_texts(spark):
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(1, item), (1, item), (2, short), (3, None)], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.containment for r in decontamination.find_items(frame, items).collect()}
-    assert set(found) == {(0, 1), (1, 1)} and found[0, 1] == 1.0 and 0.8 <= found[1, 1] < 1
+    assert set(found) == {(0, 1), (1, 1), (3, 2)} and found[0, 1] == found[3, 2] == 1.0 and 0.8 <= found[1, 1] < 1
     assert decontamination.find_items(frame, items.limit(0)).count() == 0
 
 
@@ -163,7 +163,7 @@ def test_languages_are_told_apart_on_unseen_words(spark):
     text = lambda lang: " ".join("".join(rng.choices(parts[lang], k=rng.randint(1, 4))) for _ in range(40))
     train = spark.createDataFrame([(text(lang), lang) for lang in ("aa", "bb") * 30] + [(None, "aa"), ("x", None)], "text string, lang string")
     model = languages.train(train)
-    asked = [(text(lang), lang) for lang in ("aa", "bb") * 20] + [(None, "und"), ("12 ?!", "und"), ("", "und")]
+    asked = [(text(lang), lang) for lang in ("aa", "bb") * 20] + [(None, "und"), ("12 ?!", "und"), ("½ ²", "und"), ("", "und")]
     for row in languages.identify(spark.createDataFrame(asked, "text string, want string"), model).collect():
         assert row.lang_pred == row.want and 0 <= row.score <= 1
     assert languages.identify(train, languages.train(train.limit(0))).where("lang_pred <> 'und'").count() == 0
@@ -220,7 +220,7 @@ def test_quality_is_learned_from_two_views(spark):
 def test_archives_survive_conversion(spark, tmp_path):
     # An invented archive with both header versions, a repeated payload and a length beyond the end.
     page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>\xffsame\r\n\r\nWARC/ text</p>"
-    line = b"http://a.example/%d 192.0.2.1 2024010%d000000 text/html%s %d\n%s\n"
+    line = b"http://a.example/%d 192.0.2.1 2024010%d000000 text/html; charset=utf-8%s %d\n%s\n"
     records = [(1, 1, b"", len(page), page), (2, 2, b" 200 - - 0 f.arc", len(page), page), (3, 3, b"", 900, b"HTTP/1.1 200 OK\r\n\r\nshort")]
     (tmp_path / "arc").mkdir()
     (tmp_path / "arc" / "one.arc").write_bytes(b"filedesc://one.arc 0.0.0.0 20240101 text/plain 4\n1 0\n\n" + b"".join(line % r for r in records))
