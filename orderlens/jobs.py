@@ -18,7 +18,7 @@ from orderlens.operators import clean as cl
 from orderlens.operators import features as feat
 from orderlens.operators import rules as rl
 from orderlens.operators.audit import audit_top_lines as audit_list
-from orderlens.operators.audit import score_drift
+from orderlens.operators.audit import score_drift, updated_baseline
 from orderlens.operators.cases import split_purchase_cases as split_cases
 from orderlens.operators.category import match_categories
 from orderlens.operators.density import price_density_flags as price_kde
@@ -42,9 +42,9 @@ from orderlens.operators.whitelist import resolve_whitelist
 from orderlens.operators.whitelist import whitelist_exposure as exposure
 from orderlens.plans import runs
 from orderlens.plans.detection import build_features, score_dimensions
-from orderlens.session import materialize, prepare
+from orderlens.session import materialize, new_table_path, prepare
 from orderlens.sources import read_category_requests, read_order_lines, read_score_baseline, read_whitelist
-from orderlens.sources.tables import read_order_lines_csv, read_table
+from orderlens.sources.tables import read_order_lines_csv, read_table, table_path
 
 S = DEFAULT
 
@@ -502,8 +502,11 @@ def audit_top_lines(spark, data_dir):
     return audit_list(materialize(fuse(_scored(spark, data_dir), S), "fused"), S)
 
 
-def score_drift_check(spark, data_dir):
-    return score_drift(materialize(_scored(spark, data_dir), "scored"), read_score_baseline(spark, data_dir), S)
+def score_drift_check(spark, data_dir, out_dir: str | None = None):
+    """Mean scores against the stored baseline; the updated baseline is written to ``out_dir`` for the next run."""
+    drift = materialize(score_drift(materialize(_scored(spark, data_dir), "scored"), read_score_baseline(spark, data_dir), S), "drift")
+    updated_baseline(drift).write.parquet(table_path(out_dir or new_table_path(spark, "drift"), "score_baseline"))
+    return drift
 
 
 def full_detection_run(spark, data_dir):

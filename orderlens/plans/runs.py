@@ -72,8 +72,8 @@ def full_detection_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     lines and the category summary (no graph step). Returns the labelled lines."""
     out_dir = out_dir or new_table_path(spark, "full_run")
     fused = materialize(fuse(scored_lines(spark, data_dir, s), s), "fused")
-    fused.select(*labelled_columns(fused, False)).write.mode("overwrite").parquet(os.path.join(out_dir, "lines"))
-    category_summary(fused).write.mode("overwrite").parquet(os.path.join(out_dir, "category_summary"))
+    fused.select(*labelled_columns(fused, False)).write.parquet(os.path.join(out_dir, "lines"))
+    category_summary(fused).write.parquet(os.path.join(out_dir, "category_summary"))
     return spark.read.parquet(os.path.join(out_dir, "lines"))
 
 
@@ -87,11 +87,11 @@ def complete_flow_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     scored = materialize(scored_lines(spark, data_dir, s), "scored")
     boosted = with_graph_boosts(scored, entries, s)
     fused = materialize(fuse(boosted, s), "fused")
-    fused.select(*labelled_columns(fused, True)).write.mode("overwrite").parquet(os.path.join(out_dir, "lines"))
+    fused.select(*labelled_columns(fused, True)).write.parquet(os.path.join(out_dir, "lines"))
     drift = materialize(score_drift(fused, read_score_baseline(spark, baseline_dir or data_dir), s), "drift")
-    drift.write.mode("overwrite").parquet(os.path.join(out_dir, "drift"))
-    updated_baseline(drift).write.mode("overwrite").parquet(table_path(out_dir, "score_baseline"))
-    audit_top_lines(fused, s).write.mode("overwrite").parquet(os.path.join(out_dir, "audit"))
+    drift.write.parquet(os.path.join(out_dir, "drift"))
+    updated_baseline(drift).write.parquet(table_path(out_dir, "score_baseline"))
+    audit_top_lines(fused, s).write.parquet(os.path.join(out_dir, "audit"))
     return spark.read.parquet(os.path.join(out_dir, "lines"))
 
 
@@ -129,7 +129,7 @@ def quantity_labelled_lines(spark: SparkSession, data_dir: str, out_dir: str | N
     out_dir = out_dir or new_table_path(spark, "quantity_run")
     df = _quantity_scores(spark, data_dir, s).withColumn("qty_sources", F.array_join("hit_sources", "+")).withColumn(
         "qty_label", F.when(F.col("qty_score") >= s.verdict_threshold, ANOMALOUS).otherwise(NORMAL))
-    df.select(*QUANTITY_COLUMNS).write.mode("overwrite").parquet(out_dir)
+    df.select(*QUANTITY_COLUMNS).write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -207,7 +207,7 @@ def category_detection_run(spark: SparkSession, data_dir: str, out_dir: str | No
     scored = apply_whitelist(slices.restore(scored), resolve_whitelist(entries), s)
     fused = fuse(with_graph_boosts(materialize(scored, "category_whitelisted"), entries, s, graph="request_seq"), s)
     cols = labelled_columns(fused, True)
-    fused.select("request_seq", *cols).write.mode("overwrite").partitionBy("request_seq").parquet(
+    fused.select("request_seq", *cols).write.partitionBy("request_seq").parquet(
         os.path.join(out_dir, "lines"))
     return spark.read.parquet(os.path.join(out_dir, "lines"))
 
