@@ -7,6 +7,7 @@ off from 5 characters to single letters.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -21,7 +22,17 @@ from pyspark.sql import types as T
 from orderlens.llm.common import add_columns, read_documents
 
 # A word starts with a letter; marks such as vowel signs belong to it, numerals don't.
-letters = regex.compile(r"\p{L}[\p{L}\p{M}]*").findall
+any_letters = regex.compile(r"\p{L}[\p{L}\p{M}]*").findall
+
+# The same for texts of Latin letters and punctuation only, where there are no such marks; much faster.
+latin_letters = re.compile(r"[^\W\d_]+").findall
+beyond_latin = re.compile(r"[^\x00-\xb1\xb4-\xb8\xba\xbb\xbf-\u02ff\u2010-\u206f]").search
+
+
+def letters(text: str) -> list[str]:
+    """The words of a text."""
+    return any_letters(text) if beyond_latin(text) else latin_letters(text)
+
 
 LONGEST_GRAM = 5
 
