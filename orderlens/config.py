@@ -98,6 +98,8 @@ class Settings:
     forest_sample: int = 256
     contamination: float = 0.02
     lof_neighbours: int = 20
+    # Share of the true nearest lines that the neighbour search must find, measured on a sample.
+    lof_recall: float = 0.95
     seed: int = 42
 
     # graph

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from orderlens import jobs
+from orderlens.config import Settings
 from orderlens.operators import hidden
 
 
@@ -25,7 +26,10 @@ def test_hidden_scores(spark, tiny):
         assert (r["invis_reason"] == "IF+LOF") == (r["invis_score"] > 0)
 
 
-def test_outlier_factor_equals_brute_force(spark):
+def test_outlier_factor_equals_brute_force(spark, monkeypatch):
+    # All neighbours are asked for, and checked on every line.
+    monkeypatch.setattr(hidden, "PLANE_LINES", 10_000)
+    monkeypatch.setattr(hidden, "CHECKED_LINES", 10_000)
     rng = np.random.default_rng(3)
     small_groups = (rng.normal(0, 9, (60, 1, 4)) + rng.normal(0, 0.01, (60, 25, 4))).reshape(-1, 4)
     x = np.vstack([rng.normal(0, 1, (4500, 4)), small_groups, rng.normal(0, 20, (30, 4))])
@@ -36,6 +40,28 @@ def test_outlier_factor_equals_brute_force(spark):
     density = 1 / (np.maximum(distance, distance[:, -1][near]).mean(axis=1) + 1e-10)
     want = density[near].mean(axis=1) / density
     z = spark.createDataFrame([(i, *map(float, row)) for i, row in enumerate(x)], "load_seq long, a double, b double, c double, d double")
-    found = {r["load_seq"]: r["lof_raw"] for r in hidden.lof_scores(z, ["a", "b", "c", "d"]).collect()}
+    found = {r["load_seq"]: r["lof_raw"] for r in hidden.lof_scores(z, ["a", "b", "c", "d"], Settings(lof_recall=1.0)).collect()}
     assert len(found) == len(x)
     assert np.allclose([found[i] for i in range(len(x))], want, rtol=1e-6)
+
+
+def test_nearest_lines_among_many_equal_ones(spark):
+    rng = np.random.default_rng(5)
+    x = np.vstack([np.zeros((3000, 6)), rng.normal(0, 1, (9000, 6))])
+    z = spark.createDataFrame([(i, *map(float, row)) for i, row in enumerate(x)], "load_seq long, " + ", ".join(f"c{i} double" for i in range(6)))
+    near = {r["load_seq"]: r["near"] for r in hidden.nearest_lines(z, [f"c{i}" for i in range(6)], 10, 1, 0.95).collect()}
+    assert sorted(near) == list(range(len(x)))
+    found = 0
+    asked = range(0, len(x), 40)
+    for i in asked:
+        d = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
+        assert len({n["line"] for n in near[i]} - {i}) == 10
+        assert np.allclose([n["distance"] for n in near[i]], [d[n["line"]] for n in near[i]])
+        found += sum(n["distance"] <= np.sort(np.delete(d, i))[9] * (1 + 1e-9) for n in near[i])
+    assert found >= 0.9 * 10 * len(asked)
+
+
+def test_outlier_factor_of_one_line_and_of_none(spark):
+    one = spark.createDataFrame([(7, 1.0)], "load_seq long, a double")
+    assert [tuple(r) for r in hidden.lof_scores(one, ["a"]).collect()] == [(7, 1.0)]
+    assert hidden.lof_scores(one.limit(0), ["a"]).count() == 0
