@@ -26,8 +26,10 @@ BOILERPLATE = (
     r"|todos los derechos reservados|política de privacidad)\b"
 )
 
-# Lines end like sentences, headings' colons and closing quotes or brackets included.
-SENTENCE_END = r"[.!?…:;。！？][\"'”’»)\]]*$"
+# Lines end like sentences, headings' colons and closing quotes or brackets included: with Latin, Greek
+# and Cyrillic, full-width, Indic, Arabic, Armenian, Ethiopic, Khmer, Burmese or Tibetan signs. Thai and
+# Lao have no such sign, so their lines end with a letter.
+SENTENCE_END = r"(?:[.!?…:;。！？：；।॥؟۔؛։።។။།][\"'”’»)\]」』）]*|[\p{IsThai}\p{IsLao}])$"
 
 # Words that end in stray symbols or doubled marks.
 NOISY_WORD = r"[#*$%&|<>^~=]{2,}|[!?]{2,}"
@@ -76,7 +78,7 @@ def line_passes(line: Column) -> Column:
     furniture = (F.length(line) <= 200) & line.rlike(BOILERPLATE)
     n_words = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
     noisy = line.rlike(NOISY_WORD) & (F.regexp_count(line, F.lit(NOISY_WORD)) * 10 > n_words)
-    return F.right(F.rtrim(line), F.lit(5)).rlike(SENTENCE_END) & ~line.rlike(NAVIGATION) & ~furniture & ~noisy
+    return F.right(F.rtrim(line, F.lit("\x20\x09\x0B\x0C\x0D")), F.lit(5)).rlike(SENTENCE_END) & ~line.rlike(NAVIGATION) & ~furniture & ~noisy
 
 
 def clean_lines(df: DataFrame, text: str = "text") -> DataFrame:

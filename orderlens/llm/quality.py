@@ -1,15 +1,17 @@
 """Quality of documents by co-training two classifiers on separate views.
 
 One classifier sees the words of a text, the other what is known about the page: its source,
-language, length and layout. In each round either labels the documents without a label, and those
-it is sure of teach the other. At the end each view's log odds are calibrated on labelled
+language, length and layout. In each round either judges all documents without a label, and those
+it is surest of teach the other. At the end each view's log odds are calibrated on labelled
 documents that took no part in training, and combined.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from math import isfinite
 from zlib import crc32
 
 import numpy as np
@@ -18,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.llm.common import add_columns, read_documents
+from orderlens.llm.common import add_columns, fresh, read_documents
+from orderlens.session import materialize
 
-# Documents that the classifiers learn from: so many with a label, and so many without.
-LABELLED_ROWS, UNLABELLED_ROWS = 8_000, 8_000
+# Labelled documents that the classifiers learn from, at most.
+LABELLED_ROWS = 8_000
 
-# Rounds of exchange, pseudo-labels of each class per round, and how sure they must be.
+# Rounds of exchange, new pseudo-labels of each class per round and view, and how sure they must be.
 ROUNDS, PSEUDO_LABELS, SURE = 3, 500, 0.95
 
 FEATURES = 2**17
@@ -31,11 +34,13 @@ FEATURES = 2**17
 # Share of the rows that must have a feature.
 COMMON = 0.005
 METADATA = ("source", "lang", "n_chars")
+VIEWS = ("words", "page")
 
 _words = re.compile(r"[^\W\d_]+").findall
 _stray = re.compile(r"[#*$%&|<>]|!!").findall
 
 
+@lru_cache(2**17)
 def _place(feature: str) -> int:
     return crc32(feature.encode()) % FEATURES
 
@@ -52,15 +57,17 @@ def text_view(text: str) -> np.ndarray:
 
 def page_view(text: str, page: dict) -> np.ndarray:
     """Places of the page's metadata: source, language, and sizes by powers of two."""
-    size = int(page.get("n_chars") or len(text)).bit_length()
+    size = page.get("n_chars") or 0
+    size = int(size if size and isfinite(size) else len(text)).bit_length()
     lines = text.count("\n") + 1
     known = (f"source {page.get('source')}", f"lang {page.get('lang')}", f"size {size}", f"lines {lines.bit_length()}",
              f"line {(len(text) // lines).bit_length()}")
     return np.fromiter(map(_place, known), np.int32)
 
 
-def _log_odds(weights: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
-    return np.array([weights[r].sum() + weights[-1] for r in rows])
+def _log_odds(weights: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Log odds of rows whose features stand one after the other in ``places``."""
+    return np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights[places], len(sizes)) + weights[-1]
 
 
 def fit(rows: list[np.ndarray], target: np.ndarray, weights: np.ndarray | None = None, steps: int = 60) -> np.ndarray:
@@ -74,7 +81,7 @@ def fit(rows: list[np.ndarray], target: np.ndarray, weights: np.ndarray | None =
     balance = np.where(target == 1, 0.5 / max(1, target.sum()), 0.5 / max(1, (1 - target).sum()))
     common = np.append(np.bincount(places, minlength=FEATURES) >= COMMON * len(rows), True)
     for _ in range(steps):
-        odds = np.bincount(owner, weights[places], len(rows)) + weights[-1]
+        odds = _log_odds(weights, places, sizes)
         error = balance * (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - target)
         slope = np.append(np.bincount(places, error[owner], FEATURES), error.sum()) * common + 1e-5 * weights
         squares += slope**2
@@ -92,64 +99,78 @@ def _combine(odds: np.ndarray, target: np.ndarray) -> np.ndarray:
     return factors
 
 
-def co_train(views: list[list[np.ndarray]], target: np.ndarray) -> dict | None:
-    """The model of rows seen in two views; ``target`` is 1, 0, or NaN without a label.
+def _with_page(df: DataFrame, text: str) -> tuple[DataFrame, str]:
+    """``df`` with one column of all that the views look at, and that column's name."""
+    present, name = [c for c in METADATA if c in df.columns], fresh(df, "_page")
+    return df.withColumn(name, F.struct(F.col(text).alias("text"), *present)), name
 
-    None if the labelled rows do not hold both classes."""
-    labelled = np.random.default_rng(0).permutation(np.flatnonzero(~np.isnan(target)))
-    learn, check = labelled[len(labelled) // 4 :], labelled[: len(labelled) // 4]
-    if min(len(set(target[learn])), len(set(target[check]))) < 2:
-        return None
-    taught = [dict(zip(learn, target[learn], strict=True)) for _ in views]
-    open_rows = np.flatnonzero(np.isnan(target))
 
-    weights: list[np.ndarray | None] = [None for _ in views]
+def _views(docs: DataFrame, text: str) -> DataFrame:
+    """``doc_id`` and the places of each document's features in both views."""
+    def look(pages: list[dict]) -> list[pa.Array]:
+        views = [text_view(p["text"] or "") for p in pages], [page_view(p["text"] or "", p) for p in pages]
+        return [pa.array(view, pa.list_(pa.int32())) for view in views]
+
+    rows, page = _with_page(docs, text)
+    fields = [T.StructField(name, T.ArrayType(T.IntegerType())) for name in VIEWS]
+    return add_columns(rows.where("doc_id is not null").select("doc_id", page), page, fields, lambda: look).drop(page)
+
 
-    def fitted() -> list[np.ndarray]:
-        return [
-            fit([rows[i] for i in t], np.array(list(t.values())), w) for rows, t, w in zip(views, taught, weights, strict=True)
-        ]
+def _surest(unlabelled: DataFrame, weights: list[np.ndarray], taught: list[dict]) -> list[dict]:
+    """For each view, the documents that the other one is surest of: id to features and label.
 
-    for _ in range(ROUNDS if len(open_rows) else 0):
-        weights = fitted()
-        for k, own in enumerate(weights):
-            odds = _log_odds(own, [views[k][i] for i in open_rows])
-            order = np.argsort(odds, kind="stable")
-            for value, best in ((0.0, order[:PSEUDO_LABELS]), (1.0, order[::-1][:PSEUDO_LABELS])):
-                sure = best[np.abs(odds[best]) > np.log(SURE / (1 - SURE))]
-                for i in open_rows[sure[(odds[sure] > 0) == value]]:
-                    taught[1 - k].setdefault(i, value)
-    weights = fitted()
-    odds = np.column_stack([_log_odds(w, [rows[i] for i in check]) for w, rows in zip(weights, views, strict=True)])
-    return {"weights": [w.astype(np.float32) for w in weights], "factors": _combine(odds, target[check])}
+    All documents without a label are judged; only the chosen ones are fetched."""
+    shared = unlabelled.sparkSession.sparkContext.broadcast(weights)
 
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(name) for name in VIEWS]
+            odds = [_log_odds(w, c.flatten().to_numpy(), c.value_lengths().to_numpy()) for w, c in zip(shared.value, columns, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, odds)], names=["doc_id", *VIEWS])
 
-def _with_page(df: DataFrame, text: str) -> DataFrame:
-    """``df`` with one column of all that the views look at."""
-    present = [c for c in METADATA if c in df.columns]
-    return df.withColumn("_page", F.struct(F.col(text).alias("text"), *present))
+    schema = T.StructType([unlabelled.schema["doc_id"], *[T.StructField(name, T.DoubleType()) for name in VIEWS]])
+    odds, new = materialize(unlabelled.mapInArrow(judge, schema), "quality-odds"), []
+    for judging, pupil in ((1, 0), (0, 1)):
+        value, best = F.col(VIEWS[judging]), None
+        for label, sureness in ((0.0, -value), (1.0, value)):
+            sure = odds.where((sureness > np.log(SURE / (1 - SURE))) & ~F.col("doc_id").isin([*taught[pupil]]))
+            sure = sure.orderBy(sureness.desc(), F.xxhash64("doc_id"), "doc_id").limit(PSEUDO_LABELS).select("doc_id", F.lit(label).alias("label"))
+            best = sure if best is None else best.union(sure)
+        rows = unlabelled.select("doc_id", F.col(VIEWS[pupil]).alias("places")).join(F.broadcast(best), "doc_id").toPandas()
+        rows = rows.sort_values("doc_id", kind="stable")
+        new.append(dict(zip(rows["doc_id"], zip(rows["places"], rows["label"], strict=True), strict=True)))
+    return new
 
 
 def train(docs: DataFrame, labels: DataFrame, text: str = "text") -> dict | None:
     """Learn from documents (``doc_id``) and labels (``doc_id``, ``quality`` and ``toxic``, 0 or 1).
 
-    A good document has quality 1 and isn't toxic. Learns from ``LABELLED_ROWS`` documents with a
-    label and ``UNLABELLED_ROWS`` without, picked by a hash of the id."""
+    A good document has quality 1 and isn't toxic. Learns from at most ``LABELLED_ROWS`` documents
+    with a label, picked by a hash of the id, and from those of all others that a view is surest of.
+    Rows without an id or a label are left out; an id that occurs again counts once. None if the
+    labelled documents do not hold both classes."""
     good = F.when(F.coalesce("toxic", F.lit(0)) == 1, 0.0).otherwise(F.col("quality").cast("double"))
     known = labels.select("doc_id", good.alias("target")).where("doc_id is not null and target is not null")
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    others = docs.select("doc_id").dropna().join(known, "doc_id", "left_anti").orderBy(*order).limit(UNLABELLED_ROWS)
-    picked = known.orderBy(*order).limit(LABELLED_ROWS).union(others.select("doc_id", F.lit(None).cast("double")))
-    rows = _with_page(docs, text).join(F.broadcast(picked.dropDuplicates(["doc_id"])), "doc_id").select("doc_id", "target", "_page")
-
-    def look(pages: list[dict]) -> list[pa.Array]:
-        views = [text_view(p["text"] or "") for p in pages], [page_view(p["text"] or "", p) for p in pages]
-        return [pa.array(view, pa.list_(pa.int32())) for view in views]
+    picked = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
+    views = materialize(_views(docs, text), "quality-views")
+    seen = views.join(F.broadcast(picked), "doc_id").toPandas().drop_duplicates("doc_id").sort_values("doc_id")
+    seen = seen.iloc[np.random.default_rng(0).permutation(len(seen))]
+    check, learn = seen[: len(seen) // 4], seen[len(seen) // 4 :]
+    if min(check["target"].nunique(), learn["target"].nunique()) < 2:
+        return None
 
-    fields = [T.StructField(name, T.ArrayType(T.IntegerType())) for name in ("words", "page")]
-    seen = add_columns(rows, "_page", fields, lambda: look).drop("_page").toPandas()
-    seen = seen.sort_values("doc_id", kind="stable")
-    return co_train([list(seen["words"]), list(seen["page"])], seen["target"].to_numpy(float))
+    unlabelled = views.join(known, "doc_id", "left_anti")
+    taught = [dict(zip(learn["doc_id"], zip(learn[v], learn["target"], strict=True), strict=True)) for v in VIEWS]
+    pseudo: list[dict] = [{} for _ in VIEWS]
+    weights: list[np.ndarray | None] = [None for _ in VIEWS]
+    for step in range(ROUNDS + 1):
+        for k in range(len(VIEWS)):
+            rows, target = zip(*(taught[k] | pseudo[k]).values(), strict=True)
+            weights[k] = fit(list(rows), np.array(target), weights[k])
+        if step < ROUNDS:
+            pseudo = [old | new for old, new in zip(pseudo, _surest(unlabelled, weights, pseudo), strict=True)]
+    odds = [_log_odds(w, np.concatenate([*check[v]]), check[v].map(len).to_numpy()) for w, v in zip(weights, VIEWS, strict=True)]
+    return {"weights": [w.astype(np.float32) for w in weights], "factors": _combine(np.column_stack(odds), check["target"].to_numpy())}
 
 
 def score_quality(df: DataFrame, model: dict | None, text: str = "text") -> DataFrame:
@@ -165,7 +186,7 @@ def score_quality(df: DataFrame, model: dict | None, text: str = "text") -> Data
             value, model = page["text"], shared.value
             if not value or model is None:
                 return 0.5 if value else 0.0
-            odds = [_log_odds(w, [r])[0] for w, r in zip(model["weights"], (text_view(value), page_view(value, page)), strict=True)]
+            odds = [w[r].sum() + w[-1] for w, r in zip(model["weights"], (text_view(value), page_view(value, page)), strict=True)]
             return float(1 / (1 + np.exp(-np.clip(np.dot([*odds, 1], model["factors"]), -30, 30))))
 
         def compute(pages: list[dict]) -> list[pa.Array]:
@@ -175,7 +196,8 @@ def score_quality(df: DataFrame, model: dict | None, text: str = "text") -> Data
         return compute
 
     fields = [T.StructField("quality_score", T.DoubleType()), T.StructField("accepted", T.BooleanType())]
-    return add_columns(_with_page(df, text), "_page", fields, make).drop("_page")
+    rows, page = _with_page(df, text)
+    return add_columns(rows, page, fields, make).drop(page)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,6 +148,13 @@ def test_line_rules(docs, odd_texts, spark):
     assert [(r.clean_text, r.kept_share) for r in cleaned[1:]] == [("", 0.0)] * 2
 
 
+def test_lines_of_other_scripts_are_prose_too(spark):
+    good = ["यह एक साधारण वाक्य है।", "هل هذه جملة عادية؟", "یہ ایک عام جملہ ہے۔", "นี่คือประโยคธรรมดา", "「これは普通の文です。」", "A line with a tab at its end.\t"]
+    bad = ["यह एक शीर्षक", "عنوان قصير", "Home", "A heading\t"]
+    rows = line_rules.clean_lines(spark.createDataFrame([(t, t in good) for t in good + bad], "text string, good boolean")).collect()
+    assert all(r.lines_kept == r.good for r in rows), [r.text for r in rows if r.lines_kept != r.good]
+
+
 def test_licenses(spark):
     mit = licenses.TEMPLATES[0][1]
     texts = ["Some code.\n" + mit + "\nmore", "under the Apache License, and the MIT license", "a licence for cats", None, ""]
@@ -217,6 +224,20 @@ def test_quality_is_learned_from_two_views(spark):
     assert quality.train(frame, labels.limit(0)) is None
 
 
+def test_quality_learns_words_that_only_unlabelled_documents_hold(spark):
+    # The source tells good from bad; the telling words stand in documents without a label alone.
+    def text(i: int) -> str:
+        return prose(i, 30) + (" splendid" if i % 2 else " dreadful") * (i >= 300)
+
+    rows = [(i, text(i), "a" if i % 2 else "b", float("nan"), i) for i in range(900)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars double, _page long")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(300)], "doc_id long, quality int, toxic int")
+    words = quality.train(frame, labels)["weights"][0]
+    assert words[quality._place("splendid")] > 0.1 > -0.1 > words[quality._place("dreadful")]
+    scored = quality.score_quality(frame, quality.train(frame, labels))
+    assert scored.where("_page = doc_id and accepted = (doc_id % 2 = 1)").count() >= 880
+
+
 def test_archives_survive_conversion(spark, tmp_path):
     # An invented archive with both header versions, a repeated payload and a length beyond the end.
     page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>\xffsame\r\n\r\nWARC/ text</p>"
