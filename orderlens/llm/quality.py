@@ -9,7 +9,7 @@ documents that took no part in training, and combined.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from math import isfinite
 from zlib import crc32
@@ -35,6 +35,7 @@ FEATURES = 2**17
 COMMON = 0.005
 METADATA = ("source", "lang", "n_chars")
 VIEWS = ("words", "page")
+SCORES = [T.StructField("quality_score", T.DoubleType()), T.StructField("accepted", T.BooleanType())]
 
 _words = re.compile(r"[^\W\d_]+").findall
 _stray = re.compile(r"[#*$%&|<>]|!!").findall
@@ -105,15 +106,31 @@ def _with_page(df: DataFrame, text: str) -> tuple[DataFrame, str]:
     return df.withColumn(name, F.struct(F.col(text).alias("text"), *present)), name
 
 
-def _views(docs: DataFrame, text: str) -> DataFrame:
-    """``doc_id`` and the places of each document's features in both views."""
-    def look(pages: list[dict]) -> list[pa.Array]:
-        views = [text_view(p["text"] or "") for p in pages], [page_view(p["text"] or "", p) for p in pages]
-        return [pa.array(view, pa.list_(pa.int32())) for view in views]
+def _look(pages: list[dict]) -> list[pa.Array]:
+    """Places of the pages' features in both views; none for a page without text."""
+    seen = [(text_view(p["text"]), page_view(p["text"], p)) if p["text"] else ([], []) for p in pages]
+    return [pa.array([views[k] for views in seen], pa.list_(pa.int32())) for k in range(len(VIEWS))]
+
 
+def _views(docs: DataFrame, text: str) -> DataFrame:
+    """``doc_id`` and the places of each document's features in both views, stored."""
     rows, page = _with_page(docs, text)
     fields = [T.StructField(name, T.ArrayType(T.IntegerType())) for name in VIEWS]
-    return add_columns(rows.where("doc_id is not null").select("doc_id", page), page, fields, lambda: look).drop(page)
+    return materialize(add_columns(rows.select("doc_id", page), page, fields, lambda: _look).drop(page), "quality-views")
+
+
+def _odds(weights: list[np.ndarray], views: list[pa.Array]) -> list[np.ndarray]:
+    return [_log_odds(w, v.flatten().to_numpy(), v.value_lengths().to_numpy()) for w, v in zip(weights, views, strict=True)]
+
+
+def _judged(model: dict | None, views: list[pa.Array]) -> list[pa.Array]:
+    """Score and verdict of rows seen in both views."""
+    scores = np.full(len(views[0]), 0.5)
+    if model is not None:
+        odds = np.column_stack([*_odds(model["weights"], views), np.ones(len(scores))])
+        scores = 1 / (1 + np.exp(-np.clip(odds @ model["factors"], -30, 30)))
+    scores[views[1].value_lengths().to_numpy() == 0] = 0.0
+    return [pa.array(scores), pa.array(scores >= 0.5)]
 
 
 def _surest(unlabelled: DataFrame, weights: list[np.ndarray], taught: list[dict]) -> list[dict]:
@@ -124,8 +141,7 @@ def _surest(unlabelled: DataFrame, weights: list[np.ndarray], taught: list[dict]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column(name) for name in VIEWS]
-            odds = [_log_odds(w, c.flatten().to_numpy(), c.value_lengths().to_numpy()) for w, c in zip(shared.value, columns, strict=True)]
+            odds = _odds(shared.value, [batch.column(name) for name in VIEWS])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, odds)], names=["doc_id", *VIEWS])
 
     schema = T.StructType([unlabelled.schema["doc_id"], *[T.StructField(name, T.DoubleType()) for name in VIEWS]])
@@ -149,17 +165,20 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text") -> dict | None
     with a label, picked by a hash of the id, and from those of all others that a view is surest of.
     Rows without an id or a label are left out; an id that occurs again counts once. None if the
     labelled documents do not hold both classes."""
+    return _learn(_views(docs, text), labels)
+
+
+def _learn(views: DataFrame, labels: DataFrame) -> dict | None:
     good = F.when(F.coalesce("toxic", F.lit(0)) == 1, 0.0).otherwise(F.col("quality").cast("double"))
     known = labels.select("doc_id", good.alias("target")).where("doc_id is not null and target is not null")
     picked = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
-    views = materialize(_views(docs, text), "quality-views")
     seen = views.join(F.broadcast(picked), "doc_id").toPandas().drop_duplicates("doc_id").sort_values("doc_id")
     seen = seen.iloc[np.random.default_rng(0).permutation(len(seen))]
     check, learn = seen[: len(seen) // 4], seen[len(seen) // 4 :]
     if min(check["target"].nunique(), learn["target"].nunique()) < 2:
         return None
 
-    unlabelled = views.join(known, "doc_id", "left_anti")
+    unlabelled = views.where("doc_id is not null").join(known, "doc_id", "left_anti")
     taught = [dict(zip(learn["doc_id"], zip(learn[v], learn["target"], strict=True), strict=True)) for v in VIEWS]
     pseudo: list[dict] = [{} for _ in VIEWS]
     weights: list[np.ndarray | None] = [None for _ in VIEWS]
@@ -180,28 +199,20 @@ def score_quality(df: DataFrame, model: dict | None, text: str = "text") -> Data
     half and are accepted. Missing metadata is a value like any other. Input columns named like
     the new ones are replaced; equal rows are scored alike."""
     shared = df.sparkSession.sparkContext.broadcast(model)
-
-    def make() -> Callable:
-        def one(page: dict) -> float:
-            value, model = page["text"], shared.value
-            if not value or model is None:
-                return 0.5 if value else 0.0
-            odds = [w[r].sum() + w[-1] for w, r in zip(model["weights"], (text_view(value), page_view(value, page)), strict=True)]
-            return float(1 / (1 + np.exp(-np.clip(np.dot([*odds, 1], model["factors"]), -30, 30))))
-
-        def compute(pages: list[dict]) -> list[pa.Array]:
-            scores = [one(p) for p in pages]
-            return [pa.array(scores, pa.float64()), pa.array([s >= 0.5 for s in scores], pa.bool_())]
-
-        return compute
-
-    fields = [T.StructField("quality_score", T.DoubleType()), T.StructField("accepted", T.BooleanType())]
     rows, page = _with_page(df, text)
-    return add_columns(rows, page, fields, make).drop(page)
+    return add_columns(rows, page, SCORES, lambda: lambda pages: _judged(shared.value, _look(pages))).drop(page)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, and whether it is accepted."""
-    docs = read_documents(spark, data_dir)
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
-    return score_quality(docs, train(docs, labels)).select("doc_id", "quality_score", F.col("accepted").alias("kept"))
+    views = _views(read_documents(spark, data_dir), "text")
+    model = spark.sparkContext.broadcast(_learn(views, labels))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = _judged(model.value, [batch.column(name) for name in VIEWS])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *scores], names=["doc_id", "quality_score", "accepted"])
+
+    scored = views.mapInArrow(score, T.StructType([views.schema["doc_id"], *SCORES]))
+    return scored.withColumnRenamed("accepted", "kept")
