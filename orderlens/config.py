@@ -102,6 +102,10 @@ class Settings:
     lof_recall: float = 0.95
     seed: int = 42
 
+    # Unit by which the stream's cleaned table is stored and rewritten (day, week, month, year); smaller
+    # ones suit larger tables. It stays the same as long as a state folder is used.
+    stored_period: str = "month"
+
     # graph
     graph_days: int = 30
     pagerank_damping: float = 0.85

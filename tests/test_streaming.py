@@ -5,13 +5,22 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderlens.config import Settings
 from orderlens.operators.clean import clean_lines
-from orderlens.sources.tables import read_order_lines
-from orderlens.streaming.ingest import INGEST_COLUMNS, cleaned_table, ingest_clean_lines, start_ingest
+from orderlens.sources.tables import ORDER_LINE_SCHEMA, read_order_lines
+from orderlens.streaming.ingest import (
+    INGEST_COLUMNS,
+    VERSION_SCHEMA,
+    _merge_batch,
+    cleaned_table,
+    ingest_clean_lines,
+    start_ingest,
+)
 
 
 def test_ingest_with_restarts_equals_batch_clean(spark, odd):
@@ -35,6 +44,31 @@ def test_ingest_with_restarts_equals_batch_clean(spark, odd):
     assert ((got.tax_price - want.tax_price).abs() < 1e-9).all()
 
 
+def test_batch_rewrites_only_the_periods_it_touches(spark):
+    """A late line replaces the kept one of another day, and a replayed batch changes nothing."""
+    def raw(seq, item, time, price="5"):
+        return {"load_seq": seq, "loaded_at": datetime(2025, 4, 1), "ord_item_id": item, "order_id": f"o{seq}", "submit_time": time, "tax_price": price, "pur_qty": "2",
+                "sub_ttl": "10", "sku_id": "s", "smtr_name": "b", "sup_short_name": "p", "thd_dept_short_name": "d", "four_cat_name": "c"}
+
+    def batch(*rows):
+        return spark.createDataFrame([tuple(r.get(f.name) for f in ORDER_LINE_SCHEMA.fields) for r in rows], ORDER_LINE_SCHEMA)
+
+    state = tempfile.mkdtemp(prefix="ingest-test-")
+    spark.createDataFrame([], VERSION_SCHEMA).write.mode("append").parquet(os.path.join(state, "versions"))
+    merge = _merge_batch(state, Settings(stored_period="day"))
+    first = batch(raw(5, "a", "2025-03-01 10:00:00"), raw(6, "b", "2025-03-02 10:00:00"), raw(7, None, "2025-03-03 10:00:00"))
+    late = batch(raw(2, "a", "2025-03-04 10:00:00"), raw(9, "b", "2025-03-05 10:00:00"), raw(3, None, "2025-03-03 11:00:00"))
+    merge(first, 0)
+    assert sorted(r["load_seq"] for r in cleaned_table(spark, state).collect()) == [5, 6, 7]
+    for batch_id in (1, 1):
+        merge(late, batch_id)
+        assert sorted(r["load_seq"] for r in cleaned_table(spark, state).collect()) == [2, 3, 6]
+    merge(late.limit(0), 2)
+    assert sorted(r["load_seq"] for r in cleaned_table(spark, state).collect()) == [2, 3, 6]
+    days = spark.read.parquet(os.path.join(state, "versions")).where("batch = 1").select(F.dayofmonth("period")).distinct().collect()
+    assert sorted(r[0] for r in days) == [1, 3, 4]
+
+
 def test_ingest_reads_a_table_stored_as_a_folder(spark, odd):
     raw = read_order_lines(spark, odd)
     folder = tempfile.mkdtemp(prefix="ingest-test-")
