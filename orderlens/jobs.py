@@ -607,4 +607,4 @@ def hidden_pattern_score(spark, data_dir):
     """Per line: mean of the isolation and outlier scores, its top-5 features and price/quantity overlap."""
     from orderlens.operators import hidden
     z, cols = _hidden_inputs(spark, data_dir)
-    return hidden.hidden_pattern_scores(z, cols, _isolation(z, cols), _outlier_factor(z, cols), S)
+    return hidden.hidden_pattern_scores(_isolation(z, cols), _outlier_factor(z, cols))

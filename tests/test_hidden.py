@@ -65,3 +65,17 @@ def test_outlier_factor_of_one_line_and_of_none(spark):
     one = spark.createDataFrame([(7, 1.0)], "load_seq long, a double")
     assert [tuple(r) for r in hidden.lof_scores(one, ["a"]).collect()] == [(7, 1.0)]
     assert hidden.lof_scores(one.limit(0), ["a"]).count() == 0
+
+
+def test_leading_feature_of_a_planted_outlier(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(0, 1, (2000, 8))
+    for i in range(8):
+        x[i] = 0.0
+        x[i, i] = 12.0 if i % 2 else -12.0
+    cols = [f"c{i}" for i in range(8)]
+    z = spark.createDataFrame([(i, *map(float, row)) for i, row in enumerate(x)], "load_seq long, " + ", ".join(f"{c} double" for c in cols))
+    rows = {r["load_seq"]: r for r in hidden.isolation_scores(z, cols).collect()}
+    assert [rows[i]["top_features"][0] for i in range(8)] == cols
+    assert all(len(set(r["top_features"])) == 5 for r in rows.values())
+    assert min(rows[i]["if_raw"] for i in range(8)) > np.median([r["if_raw"] for r in rows.values()])
