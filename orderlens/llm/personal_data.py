@@ -4,7 +4,8 @@ The field scores whole spans, not single tokens: a span's digits, separators, ch
 word before it say together what it is. Texts are searched around digits and at-signs; there every
 span of bounded length is a candidate, and dynamic programming picks the best sequence of
 entities and other tokens. E-mail addresses, IP addresses, card and phone numbers in their usual
-forms are also found by patterns, whose spans always stand.
+forms are also found by patterns, whose spans always stand; secrets such as access tokens and
+passwords have no usual form and are found by the field alone.
 """
 
 from __future__ import annotations
@@ -70,20 +71,23 @@ def pattern_spans(text: str) -> list[Span]:
 
 # ---- the random field -------------------------------------------------------------------------
 
-LABELS = ("other", *KINDS)
+LABELS = ("other", *KINDS, "secret")
 
 # Tokens in the longest entity.
 LONGEST = 24
 
-_tokens = re.compile(r"[^\W\d_]+|[0-9]+|[^\S\n]|[^\w\s]|_|\n").finditer
+# A long run of both letters and digits is one token.
+_tokens = re.compile(r"(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{16,}|[^\W\d_]+|[0-9]+|[^\S\n]|[^\w\s]|_|\n").finditer
 
 # Tokens that the field reads at once; longer stretches are read in overlapping pieces.
 PIECE = 10 * LONGEST
 
 # What a stretch worth a look is built around.
-_sign = re.compile(r"[0-9]+|@|[(\[](?:at|dot)[)\]]")
+_sign = re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9]{16,}|[0-9]+|@|[(\[](?:at|dot)[)\]]|[:=]")
+_secret_name = re.compile(r"(?i)(?:key|token|secret|passw\w*|pwd)[\"']?\s*$")
+_value = re.compile(r"(?:[A-Za-z]{2,6}[_-])*(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9+/_=!.-]+")
 
-_clue = re.compile(r"(?i)(mail|e-mail|contact|write)|(ip|host|server|addr\w*)|(card|visa|karte|tarjeta|carte)|(tel|phone|call|fax|mobile|fon)")
+_clue = re.compile(r"(?i)(mail|e-mail|contact|write)|(ip|host|server|addr\w*)|(card|visa|karte|tarjeta|carte)|(tel|phone|call|fax|mobile|fon)|(key|token|secret|passw|pwd|bearer)|(sha|md5|hash|sum|commit)")
 
 
 def span_features(text: str, start: int, end: int, before: str) -> list[str]:
@@ -95,13 +99,15 @@ def span_features(text: str, start: int, end: int, before: str) -> list[str]:
     octets = re.fullmatch(r"(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})", span)
     clue = _clue.search(before)
     touches = (start > 0 and text[start - 1].isalnum()) or (end < len(text) and text[end].isalnum())
+    given = bool(re.search(r"[:=]\s*[\"']?$", before))
+    value = "other" if not _value.fullmatch(span) else "long" if len(span) >= 16 else "short"
     mail = re.fullmatch(r"[\w.+-]+ ?(?:@|\(at\)|\[at\]) ?[\w-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]+)+", span)
     return [
         "span", f"digits {min(20, len(digits))}", f"marks {''.join(sorted(set(rest)))[:6]}", f"sizes {sizes}",
         f"letters {any(map(str.isalpha, span))}", f"touches {touches}", f"mail {bool(mail)}",
         f"octets {bool(octets) and all(int(x) < 256 for x in octets.groups())}",
         f"luhn {14 <= len(digits) <= 19 and luhn(digits)}", f"first {'0' if span[0].isdigit() else span[0]}",
-        f"clue {clue.lastindex if clue else 0}",
+        f"clue {clue.lastindex if clue else 0}", f"value {value} {given} {clue.lastindex if clue else 0}",
     ]
 
 
@@ -131,7 +137,7 @@ class SpanField:
                 if last.isalnum() and tokens[j][1] - start >= 7:
                     found.append((i, j + 1))
                     rows.append([-1 - self._place(f) for f in span_features(text, start, tokens[j][1], before)])
-        places = np.full((len(rows), 11), self.size)
+        places = np.full((len(rows), 12), self.size)
         for k, row in enumerate(rows):
             places[k, : len(row)] = [p if p >= 0 else -1 - p for p in row]
         return edges, [len(r) > 2 for r in rows], found, places
@@ -230,7 +236,12 @@ def invented_examples(n: int, seed: int = 5) -> list[tuple[str, list[Span]]]:
         full = digits + check
         return one(full, "-".join(full[i : i + 4] for i in range(0, 16, 4)), ".".join(full[i : i + 4] for i in range(0, 16, 4)))
 
+    def mixed(size: int, signs: str = "0123456789abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ") -> str:
+        return "".join(one(*signs) for _ in range(size - 2)) + "7e"
+
     def entity(kind: str) -> str:
+        if kind == "secret":
+            return one(mixed(40, "0123456789abcdef"), mixed(one(20, 32, 64)), f"{one('sk', 'pk', 'ghp')}{one('-', '_')}{mixed(36)}", mixed(one(9, 12)))
         if kind == "email":
             at, dot = one(("@", "."), ("@", "."), (" (at) ", "."), (" [at] ", " [dot] "), ("(at)", "(dot)"))
             return f"{word()}{one('.', '_', '')}{one(number(2), word())}{at}{word()}{dot}{one('com', 'org', 'net', 'de')}"
@@ -244,18 +255,21 @@ def invented_examples(n: int, seed: int = 5) -> list[tuple[str, list[Span]]]:
     def nothing() -> str:
         return one(card(False), number(one(1, 2, 4, 6, 8, 12, 16, 18)), f"{number(1)}.{number(1)}", f"{number(1)}.{number(2)}.{number(1)}",
                    f"20{number(2)}-0{number(1)}-1{number(1)}", f"{number(2)}:{number(2)}", f"{number(1)},{number(3)}.{number(2)}",
-                   f'"{"".join(one(*"0123456789abcdef") for _ in range(40))}"', f"{word()}{number(2)}", f"{one('300', '612')}.{number(3)}.1.2")
+                   f"{one('sha1', 'commit', 'md5', 'checksum')}{one(' ', ': ', ' = ')}{mixed(40, '0123456789abcdef')}", f"{word()}{number(2)}", f"{one('300', '612')}.{number(3)}.1.2")
 
     out = []
     for _ in range(n):
         text, spans = "", []
         for _ in range(pick.integers(1, 4)):
             text += one("", f"{word()} ", f"{one('tel', 'mail', 'card', 'ip', 'id', 'order')}{one(':', '')} ")
-            kind = one(*KINDS, "none", "none", "none")
+            kind = one(*LABELS[1:], "none", "none", "none")
             piece = nothing() if kind == "none" else entity(kind)
+            if kind == "secret":
+                quote = one("", '"', "'")
+                text += one("token", "api_key", "secret", "password", "access_token", "key") + one(" = ", "=", ": ", ":") + quote
             if kind != "none":
                 spans.append((len(text), len(text) + len(piece), kind))
-            text += piece + one(" ", " ", ", ", "### ", ". ", "!! ")
+            text += piece + (quote if kind == "secret" else "") + one(" ", " ", ", ", "### ", ". ", "!! ")
         out.append((text.rstrip(), spans))
     return out
 
@@ -264,7 +278,7 @@ def invented_examples(n: int, seed: int = 5) -> list[tuple[str, list[Span]]]:
 def trained_field() -> SpanField:
     """The field, trained once per process on invented examples."""
     field = SpanField()
-    field.learn(invented_examples(500))
+    field.learn(invented_examples(700))
     return field
 
 
@@ -276,7 +290,8 @@ def stretches(text: str, covered: list[tuple[int, int]]) -> Iterator[tuple[int,
 
     Each sign brings its word and the one before it, and a spelt or plain at-sign or dot also the
     one after it; what touches is one stretch. The patterns find every IP address, so an entity
-    they leave has an at-sign or at least seven digits."""
+    they leave has an at-sign, at least seven digits, a long run of letters and digits, or a
+    name such as "password" and a colon or equals sign before it."""
     start = end = digits = done = k = 0
     mail = False
     for sign in _sign.finditer(text):
@@ -286,7 +301,11 @@ def stretches(text: str, covered: list[tuple[int, int]]) -> Iterator[tuple[int,
             k += 1
         if b <= done:
             continue
-        number = text[a].isdigit()
+        if sign[0] in ":=" and not _secret_name.search(text, max(0, a - 16), a):
+            continue
+        if sign[0].isalpha() and not _digits(sign[0]):
+            continue
+        number = sign[0].isdigit()
         left = text[max(0, a - 80) : a].rpartition("\n")[2]
         words = left.rsplit(None, 2)
         low = a - len(left) + (len(words[0]) if len(words) == 3 else 0)
@@ -333,7 +352,7 @@ def all_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
     for start, end in stretches(text, covered):
         near = [(a, b) for a, b in covered if a < end and b > start]
         more += [s for s in field_spans(text, start, end, field) if not any(x < s[1] and y > s[0] for x, y in near)]
-    return base, sorted(base + more, key=lambda s: (s[0], KINDS.index(s[2])))
+    return base, sorted(base + more, key=lambda s: (s[0], LABELS.index(s[2])))
 
 
 def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
@@ -374,7 +393,7 @@ def redact(text: Column, spans: Column) -> Column:
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many spans of each kind the patterns find, their digest, and all spans."""
+    """Per document, how many spans of each kind the patterns find, their digest, and all spans with their number."""
     found = find_personal_data(read_documents(spark, data_dir, "doc_id", "text"))
 
     def spelt(spans: str) -> Column:
@@ -384,6 +403,6 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select(
-        "doc_id", *[count(k) for k in KINDS], F.sha2(spelt("pattern_spans").cast("binary"), 256).alias("base_sha256"),
+        "doc_id", *[count(k) for k in KINDS], F.size("spans").cast("long").alias("n_spans"), F.sha2(spelt("pattern_spans").cast("binary"), 256).alias("base_sha256"),
         spelt("spans").alias("spans"),
     )

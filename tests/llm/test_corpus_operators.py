@@ -203,7 +203,7 @@ def test_personal_data_is_found_in_whole_texts(spark):
              "please write to anna (at) example.org soon", "or to anna [at] example [dot] org"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: {(texts[r.doc_id][s.start : s.end], s.kind) for s in r.spans} for r in personal_data.find_personal_data(df).collect()}
-    for kind in personal_data.KINDS:
+    for kind in personal_data.LABELS[1:]:
         wanted = [(i, text[a:b]) for i, (text, spans) in enumerate(examples) for a, b, k in spans if k == kind]
         assert sum((span, kind) in found[i] for i, span in wanted) >= 0.9 * len(wanted), kind
     assert found[300] == {(n, "phone") for n in numbers}
@@ -211,6 +211,21 @@ def test_personal_data_is_found_in_whole_texts(spark):
     assert ("anna [at] example [dot] org", "email") in found[302]
 
 
+def test_secrets_are_told_from_digests():
+    # Invented secrets; none of these texts was trained on.
+    field = personal_data.trained_field()
+    text = prose(7, 40)
+    for before, secret, after in [
+        ('token = "', "24be64439e3e49cf46b2d7c90f3602a3d0b907ff", '" '), ("so the password: ", "hunter2xyz", " was changed "),
+        ('api_key="', "sk-a8Bc7dE6f5Gh4iJ3k2Lm1nOp", '" '), ("Bearer ", "eyJhbGciOiJIUzI1NiJ9abc9", "\n"),
+    ]:
+        base, spans = personal_data.all_spans(f"{text} {before}{secret}{after}{text}", field)
+        start = len(text) + 1 + len(before)
+        assert (base, spans) == ([], [(start, start + len(secret), "secret")])
+    for clean in ["commit 24be64439e3e49cf46b2d7c90f3602a3d0b907ff fixes it", "key = value", 'secret: ""', "monkey: 12 bananas", "token"]:
+        assert personal_data.all_spans(clean, field) == ([], [])
+
+
 def test_quality_is_learned_from_two_views(spark):
     rng = random.Random(8)
     rows = [(i, prose(i, 60) if i % 2 else " ".join(w + "###" for w in prose(i, 60).split()), "a" if i % 2 or rng.random() < 0.2 else "b")
