@@ -73,6 +73,8 @@ class Settings:
 
     # trend band, clustering, inverted-V
     trend_min_lines: int = 10
+    trend_bends: int = 4
+    trend_bend_penalty: float = 0.1
     trend_z: float = 1.96
     trend_median_ratio: float = 1.04
     trend_run_keep: int = 3

@@ -25,7 +25,7 @@ from orderlens.operators.density import price_density_flags as price_kde
 from orderlens.operators.density import qty_density_flags as qty_kde
 from orderlens.operators.detectors import change_points as find_change_points
 from orderlens.operators.detectors import qty_cluster_outliers as cluster_outliers
-from orderlens.operators.detectors import level_changes, trend_band, with_fallback_keep
+from orderlens.operators.detectors import level_changes, with_fallback_keep
 from orderlens.operators.fusion import category_summary as summarize_categories
 from orderlens.operators.fusion import fuse
 from orderlens.operators.graph import GRAPH_DIMS, communities, graph_nodes, keyed, node_scores, pagerank
@@ -37,6 +37,7 @@ from orderlens.operators.series import buyer_monthly_series as buyer_series
 from orderlens.operators.series import sku_monthly_price_series as sku_series
 from orderlens.operators.series import supplier_weekly_series as supplier_series
 from orderlens.operators.offers import cheaper_offers
+from orderlens.operators.trend import trend_band
 from orderlens.operators.whitelist import apply_whitelist as mark_whitelisted
 from orderlens.operators.whitelist import resolve_whitelist
 from orderlens.operators.whitelist import whitelist_exposure as exposure
@@ -391,7 +392,7 @@ def price_trend_band(spark, data_dir):
     """Per line of products with >= 10 lines: upper band, deviation and whether the line is a trend
     anomaly."""
     return trend_band(_product(spark, data_dir), S).select(
-        "load_seq", F.col("upper").alias("confidence_interval"), "deviation", F.col("trend_anomaly").alias("anomaly"))
+        "load_seq", "confidence_interval", "deviation", F.col("trend_anomaly").alias("anomaly"))
 
 
 def high_price_concentration(spark, data_dir):

@@ -1,5 +1,5 @@
-"""Statistical detectors beside the rules: quantity clustering, price fall-back (inverted V),
-per-product trend band, high-price concentration and period change points."""
+"""Statistical detectors beside the rules: quantity clustering, price fall-back (inverted V)
+and period change points."""
 
 from __future__ import annotations
 
@@ -70,41 +70,6 @@ def with_fallback_keep(df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     return df.withColumn("fallback_keep", keep.cast("int")).drop("_soon", "_next")
 
 
-# ---------------------------------------------------------------- trend band
-
-def trend_band(features: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Per product with at least ``trend_min_lines`` lines: a linear price trend over time with a
-    95 % prediction band (least squares from aggregate moments). A line is a trend anomaly when
-    its price is above the band, above 1.04 x the prior median, and among the first lines of a
-    price run. Returns ``load_seq, upper, deviation, trend_anomaly``."""
-    big = features.filter((F.col("sku_sample_count") >= s.trend_min_lines) & F.col("sku_name").isNotNull())
-    x = F.unix_micros(F.col("submit_time")) / 86_400_000_000.0
-    fit_rows = big.groupBy("sku_name", "submit_time").agg(F.min_by("tax_price", "load_seq").alias("y"))
-    fit = fit_rows.groupBy("sku_name").agg(
-        F.regr_count(F.col("y"), x).alias("n"), F.regr_slope(F.col("y"), x).alias("slope"),
-        F.regr_intercept(F.col("y"), x).alias("icpt"), F.regr_sxx(F.col("y"), x).alias("sxx"),
-        F.regr_syy(F.col("y"), x).alias("syy"), F.regr_sxy(F.col("y"), x).alias("sxy"),
-        F.regr_avgx(F.col("y"), x).alias("xbar"), F.regr_avgy(F.col("y"), x).alias("ybar"))
-    lines = big.select("load_seq", "sku_name", "tax_price", "sku_prev_median", "price_run_rank",
-                       x.alias("x")).join(fit, "sku_name")
-    has_slope = F.col("sxx") > 0
-    yhat = F.when(has_slope, F.col("icpt") + F.col("slope") * F.col("x")).otherwise(F.col("ybar"))
-    dof = F.greatest(F.col("n") - F.when(has_slope, 2).otherwise(1), F.lit(1))
-    resid = F.when(has_slope, F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")).otherwise(F.col("syy"))
-    sigma = F.sqrt(F.greatest(resid, F.lit(0.0)) / dof)
-    spread = F.sqrt(1 + 1 / F.col("n") + F.when(has_slope, (F.col("x") - F.col("xbar")) ** 2 / F.col("sxx"))
-                    .otherwise(0.0))
-    upper = yhat + s.trend_z * sigma * spread
-    lines = lines.withColumn("upper", upper)
-    dev = (F.col("tax_price") - F.col("upper")) / F.col("upper")
-    anomaly = ((F.col("tax_price") > F.col("upper")) & (F.col("tax_price") > s.trend_median_ratio
-                                                        * F.col("sku_prev_median"))
-               & (F.col("price_run_rank") <= s.trend_run_keep))
-    return lines.select("load_seq", "upper",
-                        F.when(F.isnan(dev) | F.abs(dev).isin(float("inf")), None).otherwise(dev).alias("deviation"),
-                        F.coalesce(anomaly, F.lit(False)).alias("trend_anomaly"))
-
-
 # ---------------------------------------------------------------- change points
 
 def best_split(values: np.ndarray, penalty: float, shortest: int = 2) -> list[int]:

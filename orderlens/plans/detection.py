@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from orderlens.config import DEFAULT, Settings
 from orderlens.operators import features as feat
 from orderlens.operators.density import price_density_flags, qty_density_flags
-from orderlens.operators.detectors import qty_cluster_outliers, trend_band, with_fallback_keep
+from orderlens.operators.detectors import qty_cluster_outliers, with_fallback_keep
 from orderlens.operators.rules import (CONCEN_RULES, PRICE_RULES, QTY_RULES, SPLIT_RULES, TIME_RULES, merge_rules,
                                        with_period_jump_columns, with_sparse_attention, with_split_window_columns,
                                        with_supplier_gap_columns)
+from orderlens.operators.trend import trend_band
 from orderlens.session import materialize
 
 
@@ -98,7 +99,7 @@ def score_dimensions(features: DataFrame, s: Settings = DEFAULT, trend: bool = T
         band = trend_band(df, s)
         df = df.join(band, "load_seq", "left")
     else:
-        df = df.withColumn("upper", F.lit(None).cast("double")).withColumn(
+        df = df.withColumn("confidence_interval", F.lit(None).cast("double")).withColumn(
             "deviation", F.lit(None).cast("double")).withColumn("trend_anomaly", F.lit(False))
     df = df.withColumn("trend_anomaly", F.coalesce("trend_anomaly", F.lit(False)) & (F.col("fallback_keep") == 1))
     price_signal = F.col("trend_anomaly") | (F.col("price_score") >= s.signal_floor)
@@ -112,8 +113,8 @@ def score_dimensions(features: DataFrame, s: Settings = DEFAULT, trend: bool = T
     df = df.withColumn("price_score", F.when(F.col("trend_anomaly"), F.greatest("price_score",
                                                                                  F.lit(s.trend_score)))
                        .otherwise(F.col("price_score")))
-    df = df.withColumn("price_reasons", _append("price_reasons", F.col("trend_anomaly"), "Prophet"))
-    df = df.withColumn("concen_reasons", _append("concen_reasons", F.col("concen_hit"), "Prophet"))
+    df = df.withColumn("price_reasons", _append("price_reasons", F.col("trend_anomaly"), "TREND"))
+    df = df.withColumn("concen_reasons", _append("concen_reasons", F.col("concen_hit"), "TREND"))
     return with_sparse_attention(df, s)
 
 

@@ -33,9 +33,9 @@ from orderlens.sources import read_category_requests, read_order_lines, read_sco
 # Columns of the labelled output, in order.
 OUTPUT_COLUMNS = ("load_seq", "order_id", "order_no", "ord_item_id", "submit_time", "smtr_name",
                   "thd_dept_short_name", "sec_dept_short_name", "sup_short_name", "consigner_name", "rec_address",
-                  "sku_name", "proj_name", "four_cat_name", "tax_price", "pur_qty", "sub_ttl")
+                  "sku_code", "stnd_sku_code", "sku_name", "proj_name", "four_cat_name", "tax_price", "pur_qty", "sub_ttl")
 LABEL_COLUMNS = ("anomaly_type", "risk_level", "price_type", "qty_type", "split_type", "concen_type",
-                 "whitelist_reason")
+                 "confidence_interval", "deviation", "whitelist_reason")
 
 
 def labelled_columns(df: DataFrame, graph: bool) -> list[str]:
@@ -77,6 +77,26 @@ def full_detection_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(os.path.join(out_dir, "lines"))
 
 
+def reload_result_table(lines: DataFrame, table: str) -> DataFrame:
+    """Replace all rows of the existing ``table`` with ``lines`` and return it as read back.
+
+    Columns are matched by name, whatever their order, and take the table's types; a value that does not fit
+    ends the job. Columns that only the table has become null, those that only ``lines`` has are left out.
+    The table itself stays, with its column order and properties. ``lines`` must be stored elsewhere: if the
+    job stops while it writes, the table may be empty or hold the old rows, and a second reload mends it."""
+    spark = lines.sparkSession
+    fields = spark.table(table).schema
+    values = [F.col(f.name).cast(f.dataType) if f.name in lines.columns else F.lit(None).cast(f.dataType) for f in fields]
+    lines.select(*[c.alias(f.name) for c, f in zip(values, fields, strict=True)]).write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def publish_full_run(spark: SparkSession, data_dir: str, table: str, s: Settings = DEFAULT) -> DataFrame:
+    """A full run whose labelled lines replace the content of the existing result ``table``."""
+    return reload_result_table(full_detection_run(spark, data_dir, s=s), table)
+
+
 def complete_flow_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       s: Settings = DEFAULT, baseline_dir: str | None = None) -> DataFrame:
     """Full flow with graph boosts, fusion, score-drift check against the stored baseline and the

@@ -61,3 +61,19 @@ def test_level_changes(spark):
     found = level_changes(spark.createDataFrame(rows, "series_id long, month string, lines long")).collect()
     assert [(r.series_id, r.month) for r in found] == [(1, "202407")]
     assert abs(found[0].before - 10.4) < 1e-9 and abs(found[0].after - 40.5) < 1e-9
+
+
+def test_reload_keeps_the_table_and_replaces_its_rows(spark, tmp_path):
+    spark.sql(f"CREATE TABLE results (remark string, price double, load_seq bigint) USING parquet LOCATION '{tmp_path}/t' "
+              "TBLPROPERTIES ('team' = 'audit')")
+    try:
+        spark.sql("INSERT INTO results VALUES ('old', 1.5, 1), ('old', 2.5, 2), ('old', 3.5, 3)")
+        lines = spark.createDataFrame([(2, "x", 7), (5, None, None)], "load_seq int, extra string, price int")
+        for _ in range(2):
+            table = runs.reload_result_table(lines, "results")
+            assert table.columns == ["remark", "price", "load_seq"]
+            assert sorted(map(tuple, table.collect()), key=lambda r: r[2]) == [(None, 7.0, 2), (None, None, 5)]
+        assert runs.reload_result_table(lines.limit(0), "results").count() == 0
+        assert ("team", "audit") in [tuple(r) for r in spark.sql("SHOW TBLPROPERTIES results").collect()]
+    finally:
+        spark.sql("DROP TABLE results")
