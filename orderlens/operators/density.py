@@ -134,15 +134,17 @@ def local_day_medians(lines: DataFrame, key: str, value: str, day: str, days: in
     ``value`` over the key's lines dated within ``days`` days of that day (bounds included).
 
     Every line of a day shares the same frame, so the frame is evaluated once per (key, day):
-    lines compress to (key, day, value, count), each compressed row is copied to the 2*days+1
-    days whose frame holds it, and a weighted percentile aggregation (partially aggregated
-    before the shuffle) gives the median per target day. No window holds a whole hot key."""
+    lines compress to (key, day, value, count), and time is cut into stretches as long as a frame.
+    A compressed row goes to the one or two stretches with days whose frame can hold it, and meets
+    the days with lines there. No window or task holds a whole hot key."""
+    width = 2 * days + 1
+    stretch = lambda at: F.floor(at / width)
     comp = lines.groupBy(key, day, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    present = lines.select(key, day).distinct()
-    spread = comp.select(key, value, "_cnt", F.explode(F.sequence(F.col(day) - days, F.col(day) + days)).alias(day))
-    spread = spread.join(present, [key, day], "left_semi")
-    return spread.groupBy(key, day).agg(F.sum("_cnt").alias("n_near"),
-                                        F.percentile(value, F.lit(0.5), F.col("_cnt")).alias("near_median"))
+    present = lines.select(key, F.col(day).alias("_day")).distinct().withColumn("_stretch", stretch(F.col("_day")))
+    spread = comp.withColumn("_stretch", F.explode(F.array_distinct(F.array(stretch(F.col(day) - days), stretch(F.col(day) + days)))))
+    near = spread.join(present, [key, "_stretch"]).where(F.abs(F.col(day) - F.col("_day")) <= days)
+    return near.groupBy(key, "_stretch", F.col("_day").alias(day)).agg(
+        F.sum("_cnt").alias("n_near"), F.percentile(value, F.lit(0.5), F.col("_cnt")).alias("near_median")).drop("_stretch")
 
 
 def price_density_flags(features: DataFrame, price_rule_score: str = "price_rule_score",

@@ -21,7 +21,7 @@ from orderlens.operators.fusion import ANOMALOUS, NORMAL, category_summary, fuse
 from orderlens.operators.graph import GRAPH_DIMS, graph_boosts
 from orderlens.operators.density import qty_density_flags
 from orderlens.operators.features import product_features, zero_filled
-from orderlens.operators.rules import (QTY_RULES, merge_rules, with_period_jump_columns, with_split_window_columns,
+from orderlens.operators.rules import (QTY_INPUTS, QTY_RULES, merge_rules, with_period_jump_columns, with_split_window_columns,
                                        with_supplier_gap_columns)
 from orderlens.operators.detectors import with_fallback_keep
 from orderlens.operators.whitelist import apply_whitelist, resolve_whitelist
@@ -119,12 +119,17 @@ def _quantity_scores(spark: SparkSession, data_dir: str, s: Settings) -> DataFra
     """Cleaned lines with ``qty_score`` and ``hit_sources`` (Q1, Q3, KDE) of the quantity rules and the
     quantity density detector alone. Whitelisted lines count in all statistics, but score 0."""
     raw, entries = _load(spark, data_dir)
-    feats = materialize(zero_filled(product_features(materialize(clean_lines(raw, s), "clean"), s, sparsity=False)), "features")
-    df = merge_rules(feats, QTY_RULES, s).withColumnRenamed("qty_rule_score", "qty_score")
-    kde = qty_density_flags(df, s).filter(F.col("score") >= 100).select("load_seq", F.lit(True).alias("kde"))
-    df = apply_whitelist(df.join(kde, "load_seq", "left"), resolve_whitelist(entries), s)
+    lines = clean_lines(raw, s)
+    lines = materialize(lines.select(*[c for c in lines.columns if c in OUTPUT_COLUMNS + QUANTITY_COLUMNS]), "clean")
+    feats = materialize(zero_filled(product_features(lines, s, sparsity=False, columns=QTY_INPUTS)), "features")
+    rules = merge_rules(feats, QTY_RULES, s).where(F.size("qty_reasons") > 0).select(
+        "load_seq", F.col("qty_rule_score").alias("qty_score"), "qty_reasons")
+    kde = qty_density_flags(feats, s).filter(F.col("score") >= 100).select("load_seq", F.lit(True).alias("kde"))
+    hits = broadcast_if_small(materialize(rules.join(kde, "load_seq", "full"), "quantity-hits"))
+    df = apply_whitelist(lines.join(hits, "load_seq", "left").fillna(0.0, ["qty_score"]), resolve_whitelist(entries), s)
     listed, dense = F.col("is_whitelisted") == 1, F.coalesce("kde", F.lit(False))
-    sources = F.when(dense, F.array_append("qty_reasons", F.lit("KDE"))).otherwise(F.col("qty_reasons"))
+    reasons = F.coalesce("qty_reasons", F.array().cast("array<string>"))
+    sources = F.when(dense, F.array_append(reasons, F.lit("KDE"))).otherwise(reasons)
     return df.withColumn("qty_score", F.when(listed, 0.0).when(dense, 100.0).otherwise(F.col("qty_score"))).withColumn(
         "hit_sources", F.when(listed, F.array().cast("array<string>")).otherwise(sources))
 
