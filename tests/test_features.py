@@ -10,6 +10,9 @@ import brute
 from conftest import close, rows_by_key
 from orderlens import jobs
 from orderlens.config import DEFAULT
+from orderlens.operators.density import local_day_medians
+from orderlens.operators.detectors import least_soon_after
+from orderlens.operators.features import product_features
 from orderlens.operators.median import prior_median
 from orderlens.plans.detection import build_features
 from orderlens.session import materialize
@@ -73,3 +76,25 @@ def test_large_groups_cut_by_month_give_the_same_features(spark, tiny):
         for name, value in row.items():
             same = close(value, got[seq][name], 1e-9) if isinstance(value, float) else value == got[seq][name]
             assert same, (seq, name, value, got[seq][name])
+
+
+def test_only_columns_behind_the_wanted_features_are_kept(spark, tiny):
+    raw = spark.read.parquet(f"{tiny}/order_lines.parquet")
+    lines = raw.withColumns({"submit_time": F.to_timestamp(F.lit("2024-01-01")), **{c: F.lit(2.0) for c in ("tax_price", "pur_qty", "sub_ttl")}})
+    few = product_features(lines, DEFAULT, sparsity=False, columns=["sku_qty_median"])
+    assert set(few.columns) == {"load_seq", "submit_time", "tax_price", "sku_name", "pur_qty", "sku_qty_median"}
+
+
+def test_least_later_value_and_near_medians_of_one_busy_product(spark):
+    rng = np.random.default_rng(5)
+    day = 86_400
+    rows = [(i, "hot", int(at), float(v)) for i, (at, v) in enumerate(zip(rng.integers(0, 90, 300) * day // 2, rng.integers(1, 500, 300), strict=True))]
+    df = spark.createDataFrame(rows, "load_seq long, k string, at long, v double").select(
+        "*", F.timestamp_seconds("at").alias("submit_time"), F.floor(F.col("at") / day).alias("day"))
+    soon = {r["load_seq"]: r["soon"] for r in least_soon_after(df, "k", "v", 14).collect()}
+    for seq, _, at, _ in rows:
+        later = [v for i, _, t, v in rows if (at, seq) < (t, i) and t <= at + 14 * day]
+        assert soon[seq] == (min(later) if later else None), seq
+    for r in local_day_medians(df, "k", "v", "day", 9).collect():
+        near = [v for _, _, t, v in rows if abs(t // day - r["day"]) <= 9]
+        assert (r["n_near"], r["near_median"]) == (len(near), float(np.median(near)))
