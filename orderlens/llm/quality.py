@@ -133,26 +133,28 @@ def _judged(model: dict | None, views: list[pa.Array]) -> list[pa.Array]:
     return [pa.array(scores), pa.array(scores >= 0.5)]
 
 
-def _surest(unlabelled: DataFrame, weights: list[np.ndarray], taught: list[dict]) -> list[dict]:
+def _surest(views: DataFrame, known: DataFrame, weights: list[np.ndarray], taught: list[dict]) -> list[dict]:
     """For each view, the documents that the other one is surest of: id to features and label.
 
-    All documents without a label are judged; only the chosen ones are fetched."""
-    shared = unlabelled.sparkSession.sparkContext.broadcast(weights)
+    All documents without a label in ``known`` are judged; only the chosen ones are fetched. Features stay
+    where they are stored: only ids and log odds meet the labels."""
+    shared = views.sparkSession.sparkContext.broadcast(weights)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             odds = _odds(shared.value, [batch.column(name) for name in VIEWS])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, odds)], names=["doc_id", *VIEWS])
 
-    schema = T.StructType([unlabelled.schema["doc_id"], *[T.StructField(name, T.DoubleType()) for name in VIEWS]])
-    odds, new = materialize(unlabelled.mapInArrow(judge, schema), "quality-odds"), []
+    schema = T.StructType([views.schema["doc_id"], *[T.StructField(name, T.DoubleType()) for name in VIEWS]])
+    judged = views.mapInArrow(judge, schema).where("doc_id is not null")
+    odds, new = materialize(judged.join(known, "doc_id", "left_anti"), "quality-odds"), []
     for judging, pupil in ((1, 0), (0, 1)):
         value, best = F.col(VIEWS[judging]), None
         for label, sureness in ((0.0, -value), (1.0, value)):
             sure = odds.where((sureness > np.log(SURE / (1 - SURE))) & ~F.col("doc_id").isin([*taught[pupil]]))
             sure = sure.orderBy(sureness.desc(), F.xxhash64("doc_id"), "doc_id").limit(PSEUDO_LABELS).select("doc_id", F.lit(label).alias("label"))
             best = sure if best is None else best.union(sure)
-        rows = unlabelled.select("doc_id", F.col(VIEWS[pupil]).alias("places")).join(F.broadcast(best), "doc_id").toPandas()
+        rows = views.select("doc_id", F.col(VIEWS[pupil]).alias("places")).join(F.broadcast(best), "doc_id").toPandas()
         rows = rows.sort_values("doc_id", kind="stable")
         new.append(dict(zip(rows["doc_id"], zip(rows["places"], rows["label"], strict=True), strict=True)))
     return new
@@ -178,7 +180,6 @@ def _learn(views: DataFrame, labels: DataFrame) -> dict | None:
     if min(check["target"].nunique(), learn["target"].nunique()) < 2:
         return None
 
-    unlabelled = views.where("doc_id is not null").join(known, "doc_id", "left_anti")
     taught = [dict(zip(learn["doc_id"], zip(learn[v], learn["target"], strict=True), strict=True)) for v in VIEWS]
     pseudo: list[dict] = [{} for _ in VIEWS]
     weights: list[np.ndarray | None] = [None for _ in VIEWS]
@@ -187,7 +188,7 @@ def _learn(views: DataFrame, labels: DataFrame) -> dict | None:
             rows, target = zip(*(taught[k] | pseudo[k]).values(), strict=True)
             weights[k] = fit(list(rows), np.array(target), weights[k])
         if step < ROUNDS:
-            pseudo = [old | new for old, new in zip(pseudo, _surest(unlabelled, weights, pseudo), strict=True)]
+            pseudo = [old | new for old, new in zip(pseudo, _surest(views, known, weights, pseudo), strict=True)]
     odds = [_log_odds(w, np.concatenate([*check[v]]), check[v].map(len).to_numpy()) for w, v in zip(weights, VIEWS, strict=True)]
     return {"weights": [w.astype(np.float32) for w in weights], "factors": _combine(np.column_stack(odds), check["target"].to_numpy())}
 

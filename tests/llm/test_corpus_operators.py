@@ -239,6 +239,22 @@ def test_quality_is_learned_from_two_views(spark):
     assert quality.train(frame, labels.limit(0)) is None
 
 
+def test_quality_features_are_judged_where_they_are_stored(spark, monkeypatch):
+    """Only ids and log odds are dealt out to meet the labels, not the features of whole texts."""
+    plans, store = [], quality.materialize
+
+    def noted(df, name):
+        if name == "quality-odds":
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(quality, "materialize", noted)
+    frame = spark.createDataFrame([(i, f"{'good' if i % 2 else 'poor'} words {i}") for i in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    quality.train(frame, labels)
+    assert plans and all(plan.index("Join LeftAnti") < plan.index("MapInArrow") for plan in plans)
+
+
 def test_quality_learns_words_that_only_unlabelled_documents_hold(spark):
     # The source tells good from bad; the telling words stand in documents without a label alone.
     def text(i: int) -> str:
