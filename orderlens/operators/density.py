@@ -23,13 +23,23 @@ BLOCK_SCHEMA = "key string, k int, dens double"
 THRESHOLD_SCHEMA = "key string, kde_threshold double"
 
 
+# Bandwidths from a value at which its density is 0 in double precision.
+REACH = 39
+
+
 def _grid_density(v: np.ndarray, w: np.ndarray, g_max: float, h: float, points: int) -> np.ndarray:
-    """Unnormalised Gaussian density of weighted values on ``points`` grid points of [0, g_max]."""
+    """Unnormalised Gaussian density of weighted values on ``points`` grid points of [0, g_max].
+
+    Neighbouring values are taken together, and only at the grid points that they can reach."""
     grid = np.linspace(0.0, g_max, points)
     dens = np.zeros(points)
-    for start in range(0, len(v), 512):
-        z = (grid[:, None] - v[None, start:start + 512]) / h
-        dens += (np.exp(-0.5 * z * z) * w[None, start:start + 512]).sum(axis=1)
+    order = np.argsort(v)
+    v, w = v[order], w[order]
+    for start in range(0, len(v), 32):
+        near = v[start:start + 32]
+        low, high = np.searchsorted(grid, (near[0] - REACH * h, near[-1] + REACH * h))
+        z = (grid[low:high, None] - near) / h
+        dens[low:high] += (np.exp(-0.5 * z * z) * w[start:start + 32]).sum(axis=1)
     return dens
 
 

@@ -11,6 +11,7 @@ import pytest
 
 from orderlens import jobs
 from orderlens.config import DEFAULT
+from orderlens.operators import density
 from orderlens.operators.density import density_quantile
 
 ORG_WORDS = ("供电局", "分公司", "支行", "大厦", "大楼", "中心", "学校", "医院",
@@ -162,3 +163,13 @@ def test_change_points_at_every_period():
         assert best_split(series, 3.0) == [step]
     assert best_split(np.array([3.0] * 12), 3.0) == []
     assert best_split(np.array([1.0, 9.0, 1.0]), 0.1) == []
+
+
+def test_density_is_worked_out_only_near_the_values(monkeypatch):
+    values, counts, points = np.linspace(1000.0, 9000.0, 300)[::-1], np.arange(1.0, 301.0), 2000
+    grid = np.linspace(0.0, 13500.0, points)
+    expected = (np.exp(-0.5 * ((grid[:, None] - values) / 0.3) ** 2) * counts).sum(axis=1)
+    seen, exp = [], np.exp
+    monkeypatch.setattr(density.np, "exp", lambda x: seen.append(x.size) or exp(x))
+    np.testing.assert_allclose(density._grid_density(values, counts, 13500.0, 0.3, points), expected, rtol=1e-12)
+    assert sum(seen) < 0.2 * points * len(values)
