@@ -95,3 +95,11 @@ def test_clean_report_adds_up(spark, odd):
     report = {r["step"]: r["rows"] for r in cl.clean_report(raw).collect()}
     assert sum(report.values()) == raw.count()
     assert report["kept"] == cl.clean_lines(raw).count()
+
+
+def test_checks_read_parsed_values(spark):
+    """The steps that drop lines do not parse a line's texts again."""
+    raw = conform_order_lines(spark.createDataFrame(_raw_rows([{}, {"submit_time": "2024/03/01 10:00"}, {"submit_time": "2024-03-01 10:00:00\n"}])))
+    found = cl.passing_rows(raw).select("load_seq", F.col("submit_time").cast("string").alias("at"))
+    assert sorted((r.load_seq, r.at) for r in found.collect()) == [(1, "2024-03-01 10:00:00"), (2, "2024-03-01 10:00:00")]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count(r"^\d{4}-") == 1
