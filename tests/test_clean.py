@@ -12,6 +12,7 @@ import brute
 from conftest import close
 from orderlens.functions.parse import amount_number, order_time, plain_number, whole_quantity
 from orderlens.operators import clean as cl
+from orderlens.operators import common
 from orderlens.sources.tables import ORDER_LINE_COLUMNS, conform_order_lines, read_order_lines
 
 
@@ -97,6 +98,19 @@ def test_clean_report_adds_up(spark, odd):
     assert report["kept"] == cl.clean_lines(raw).count()
 
 
+def test_whole_lines_are_not_dealt_out(spark, monkeypatch):
+    """Repeated lines are few: they are left out where the stored lines lie, and only those columns are
+    stored that are asked for. With very many of them the result is the same."""
+    rows = [{}, {"ord_item_id": "i0"}, {"order_id": "o0", "ord_item_id": "new"}, {"ord_item_id": None}, {"ord_item_id": None}, {}]
+    raw = conform_order_lines(spark.createDataFrame(_raw_rows(rows)))
+    got = cl.clean_lines(raw, columns=["load_seq", "sub_ttl"])
+    assert got.columns == ["load_seq", "sub_ttl"]
+    assert "Exchange hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.load_seq for r in got.collect()) == [1, 4, 6]
+    monkeypatch.setattr(common, "BROADCAST_MAX_IDS", 0)
+    assert sorted(r.load_seq for r in cl.clean_lines(raw).collect()) == [1, 4, 6]
+
+
 def test_checks_read_parsed_values(spark):
     """The steps that drop lines do not parse a line's texts again."""
     raw = conform_order_lines(spark.createDataFrame(_raw_rows([{}, {"submit_time": "2024/03/01 10:00"}, {"submit_time": "2024-03-01 10:00:00\n"}])))
