@@ -4,8 +4,8 @@ A text is encoded by an agenda: all adjacent pairs of symbols that form a piece
 best-scored (then leftmost) pair is merged, and the pairs that the merge creates join the agenda. No piece of a word-splitting vocabulary runs from a word into the next space, so every
 run of spaces with its word is merged on its own and its ids are remembered by the worker.
 
-In each Arrow batch, the words that were not yet known are encoded by the sentencepiece library
-too. Other ids there mean that the vocabulary is not of this type, and end the job.
+Words that were not yet known are encoded by the sentencepiece library too. Other ids there mean
+that the vocabulary is not of this type, and end the job.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ SPACE = "▁"
 # Encoded words remembered per worker (about 250 bytes each); the memory is emptied when full.
 WORDS_REMEMBERED = 250_000
 
+# New words encoded at a time: it bounds the memory of a worker's first texts, whose words are all new.
+WORDS_AT_ONCE = 10_000
+
 # Words of at most this many characters are merged many at a time, longer ones each with a heap.
 SHORT_WORD = 40
 
@@ -171,8 +174,9 @@ class MergeEncoder:
     def __call__(self, texts: list[str]) -> list[tuple[bytes, str]]:
         """Per text its packed ids, without begin and end, and the text decoded from them."""
         split = [self.split(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if new := list(set(chain.from_iterable(split)).difference(self.known)):
-            self.learn(new)
+        new = list(set(chain.from_iterable(split)).difference(self.known))
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            self.learn(new[start:start + WORDS_AT_ONCE])
         out = []
         for words in split:
             ids, spelt = zip(*map(self.known.__getitem__, words)) if words else ((), ())

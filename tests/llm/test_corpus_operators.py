@@ -62,6 +62,18 @@ def test_encoding_equals_library(docs, odd_texts):
     assert tokenizing.encode_texts(docs.limit(0), model).count() == 0
 
 
+def test_new_words_are_encoded_in_groups(monkeypatch):
+    """However many new words a worker's first texts hold, few are encoded at a time; the ids are the same."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        encoder, whole = (tokenizing.MergeEncoder(model) for model in [file.read()] * 2)
+    texts, sizes, learn = ["one two three four five", "six seven  eight", ""], [], encoder.learn
+    want = whole(texts)
+    monkeypatch.setattr(tokenizing, "WORDS_AT_ONCE", 3)
+    monkeypatch.setattr(encoder, "learn", lambda words: (sizes.append(len(words)), learn(words)))
+    assert encoder(texts) == want
+    assert max(sizes) == 3 and sum(sizes) == len(whole.known)
+
+
 def test_near_duplicates_equal_brute_force(docs, odd_texts):
     sets = []
     for text in odd_texts:
