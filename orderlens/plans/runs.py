@@ -119,8 +119,7 @@ def _quantity_scores(spark: SparkSession, data_dir: str, s: Settings) -> DataFra
     """Cleaned lines with ``qty_score`` and ``hit_sources`` (Q1, Q3, KDE) of the quantity rules and the
     quantity density detector alone. Whitelisted lines count in all statistics, but score 0."""
     raw, entries = _load(spark, data_dir)
-    lines = clean_lines(raw, s)
-    lines = materialize(lines.select(*[c for c in lines.columns if c in OUTPUT_COLUMNS + QUANTITY_COLUMNS]), "clean")
+    lines = clean_lines(raw, s, OUTPUT_COLUMNS + QUANTITY_COLUMNS)
     feats = materialize(zero_filled(product_features(lines, s, sparsity=False, columns=QTY_INPUTS)), "features")
     rules = merge_rules(feats, QTY_RULES, s).where(F.size("qty_reasons") > 0).select(
         "load_seq", F.col("qty_rule_score").alias("qty_score"), "qty_reasons")
