@@ -12,7 +12,8 @@ from orderlens import jobs
 from orderlens.config import DEFAULT
 from orderlens.operators.density import local_day_medians
 from orderlens.operators.detectors import least_soon_after
-from orderlens.operators.features import product_features
+from orderlens.operators.features import by_product, product_features
+from orderlens.operators.history import running, with_near_values, with_slices
 from orderlens.operators.median import prior_median
 from orderlens.plans.detection import build_features
 from orderlens.session import materialize
@@ -78,6 +79,17 @@ def test_large_groups_cut_by_month_give_the_same_features(spark, tiny):
             assert same, (seq, name, value, got[seq][name])
 
 
+def test_lines_of_large_groups_stay_dealt_out_between_windows(spark):
+    rows = [(i, f"2024-0{1 + i % 3}-05", "hot", float(i % 5)) for i in range(60)]
+    lines = spark.createDataFrame(rows, "load_seq long, day string, sku_name string, tax_price double").withColumn("submit_time", F.to_timestamp("day"))
+    lines = by_product(with_slices(lines, DEFAULT.with_(slice_lines=20)))
+    found = running(with_near_values(lines, "sku_name", "tax_price", 3, "near"), "sku_name", {"prices": F.col("tax_price")})
+    assert {r["load_seq"]: r["prices"]["n"] for r in found.collect()}[59] == 59
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # The windows run on the lines as by_product dealt them out, not on a stored copy that is dealt out again.
+    assert "REPARTITION_BY_COL" in plan
+
+
 def test_only_columns_behind_the_wanted_features_are_kept(spark, tiny):
     raw = spark.read.parquet(f"{tiny}/order_lines.parquet")
     lines = raw.withColumns({"submit_time": F.to_timestamp(F.lit("2024-01-01")), **{c: F.lit(2.0) for c in ("tax_price", "pur_qty", "sub_ttl")}})
